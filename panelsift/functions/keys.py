@@ -42,33 +42,45 @@ def end_name(suffix: str) -> Column:
     return primer_name(f"target_{suffix}", f"direction_{suffix}", f"pair_rank_{suffix}")
 
 
-_NAME_PATTERN = r"^([0-9]+)\|([^|]*)\|([0-9]+)$"
+def split_name(name: Column) -> Column:
+    """The fields of a packed name: the trimmed name split on ``|``."""
+    return F.split(F.trim(name), r"\|")
 
 
-def parse_primer_name(name: Column) -> Column:
-    """Parse a packed name into ``struct(ok, target, direction, pair_rank)``.
+def parse_name_parts(parts: Column) -> Column:
+    """Parse the fields of a packed name into ``struct(ok, target, direction, pair_rank)``.
 
-    The trimmed name must split on ``|`` into exactly three fields: a target and
-    a rank written as non-negative decimal integers, and a middle field that,
-    trimmed and upper-cased, is LEFT or RIGHT.  Invalid names give ``ok = false``
-    and null fields; nothing raises, so bad rows can be quarantined.
+    A name is valid when it has exactly three fields: a target and a rank
+    written as non-negative decimal integers, and a middle field that, trimmed
+    and upper-cased, is LEFT or RIGHT.  ``ok`` is never null; the other fields
+    are only meaningful when ``ok`` is true.  Nothing raises, so bad rows can be
+    quarantined.
     """
-    trimmed = F.trim(name)
-    target = F.regexp_extract(trimmed, _NAME_PATTERN, 1).try_cast("int")
-    direction = norm_direction(F.regexp_extract(trimmed, _NAME_PATTERN, 2))
-    rank = F.regexp_extract(trimmed, _NAME_PATTERN, 3).try_cast("int")
+    raw_target = F.get(parts, 0)
+    raw_rank = F.get(parts, 2)
+    direction = norm_direction(F.get(parts, 1))
     ok = F.coalesce(
-        trimmed.rlike(_NAME_PATTERN) & target.isNotNull() & rank.isNotNull() & direction.isin(*DIRECTIONS),
+        (F.size(parts) == 3)
+        & raw_target.rlike("^[0-9]+$")
+        & raw_rank.rlike("^[0-9]+$")
+        & direction.isin(*DIRECTIONS)
+        & raw_target.try_cast("int").isNotNull()
+        & raw_rank.try_cast("int").isNotNull(),
         F.lit(False),
     )
     return F.struct(
         ok.alias("ok"),
-        F.when(ok, target).alias("target"),
-        F.when(ok, direction).alias("direction"),
-        F.when(ok, rank).alias("pair_rank"),
+        raw_target.try_cast("int").alias("target"),
+        direction.alias("direction"),
+        raw_rank.try_cast("int").alias("pair_rank"),
     )
 
 
+def parse_primer_name(name: Column) -> Column:
+    """Parse a packed name ``target|DIRECTION|rank``; see ``parse_name_parts``."""
+    return parse_name_parts(split_name(name))
+
+
 def hash32(*parts: Column | str) -> Column:
     """First 32 bits of the MD5 of the ``|``-joined parts, as a non-negative BIGINT.
 
@@ -89,14 +101,15 @@ def key_struct(suffix: str | None = None) -> Column:
 
 def orient_pair(df, a: str = "a", b: str = "b"):
     """Rename ends so that end A is the smaller primer of each unordered pair."""
-    swap = key_struct(b) < key_struct(a)
-    cols = []
-    for c in KEY:
-        cols.append(F.when(swap, F.col(f"{c}_{b}")).otherwise(F.col(f"{c}_{a}")).alias(f"{c}_a"))
-    for c in KEY:
-        cols.append(F.when(swap, F.col(f"{c}_{a}")).otherwise(F.col(f"{c}_{b}")).alias(f"{c}_b"))
-    others = [c for c in df.columns if c not in {f"{k}_{s}" for k in KEY for s in (a, b)}]
-    return df.select(*others, *cols)
+    ka = key_struct(a)
+    kb = key_struct(b)
+    lo = F.least(ka, kb)
+    hi = F.greatest(ka, kb)
+    ends = {f"{c}_{s}" for c in KEY for s in (a, b)}
+    others = [c for c in df.columns if c not in ends]
+    return df.select(
+        *others, *[lo[c].alias(f"{c}_a") for c in KEY], *[hi[c].alias(f"{c}_b") for c in KEY]
+    )
 
 
 def swap_ends(df):

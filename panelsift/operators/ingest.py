@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelsift.functions.keys import PRIMER, is_direction, norm_direction, parse_primer_name
+from panelsift.functions.keys import PRIMER, is_direction, norm_direction, parse_name_parts, split_name
 
 CANDIDATE_COLUMNS = [
     "panel_id", "target", "direction", "pair_rank", "start", "len", "tm", "gc_pct",
@@ -124,8 +124,14 @@ def candidate_revisions(candidates: DataFrame) -> DataFrame:
 
 
 def _score_checks(scores: DataFrame) -> DataFrame:
-    return scores.withColumns(
-        {"_a": parse_primer_name(F.col("name_a")), "_b": parse_primer_name(F.col("name_b"))}
+    # The names are split inside a generator so each is split once per row;
+    # filters pushed down later refer to the split fields, not to the raw text.
+    split = scores.select(
+        "*",
+        F.inline(F.array(F.struct(split_name(F.col("name_a")).alias("_pa"), split_name(F.col("name_b")).alias("_pb")))),
+    )
+    return split.withColumns(
+        {"_a": parse_name_parts(F.col("_pa")), "_b": parse_name_parts(F.col("_pb"))}
     ).withColumn(
         "reason",
         F.when(~F.col("_a.ok"), F.lit("bad_name_a"))
