@@ -63,13 +63,13 @@ def valid_candidate_rows(candidates: DataFrame) -> DataFrame:
     )
 
 
-def current_candidates(candidates: DataFrame) -> DataFrame:
-    """The current candidate table: latest valid upload per primer, ties to the smallest sequence.
+def latest_candidate_rows(valid: DataFrame) -> DataFrame:
+    """One row per primer among valid rows: the latest upload, ties to the smallest sequence.
 
-    ``gc_pct`` is recomputed from the sequence because a re-upload may carry a
-    stale value.
+    The choice is an order-independent minimum, so applying it to the union of
+    a stored table and new rows (an upsert) gives the same result as applying it
+    to all rows at once.
     """
-    valid = valid_candidate_rows(candidates)
     payload = ["start", "len", "tm", "any_th", "end_th", "hairpin", "rep"]
     best = F.min(
         F.struct(
@@ -88,6 +88,15 @@ def current_candidates(candidates: DataFrame) -> DataFrame:
     )
 
 
+def current_candidates(candidates: DataFrame) -> DataFrame:
+    """The current candidate table: latest valid upload per primer, ties to the smallest sequence.
+
+    ``gc_pct`` is recomputed from the sequence because a re-upload may carry a
+    stale value.
+    """
+    return latest_candidate_rows(valid_candidate_rows(candidates))
+
+
 def candidate_revisions(candidates: DataFrame) -> DataFrame:
     """Primers uploaded with two or more distinct valid sequences.
 
