@@ -156,19 +156,21 @@ def run_completeness(score_rows: DataFrame, candidates: DataFrame) -> DataFrame:
         F.max("scored_at").alias("scored_at"),
         F.min("ingested_at").alias("ingested_at"),
     )
-    pairs = _distinct_pairs_per_run(score_rows, candidates).groupBy("run_id").agg(F.count("*").alias("n_pairs"))
+    pairs = _distinct_pairs_per_run(score_rows, candidates).groupBy("run_id", "panel_id").agg(
+        F.count("*").alias("n_pairs")
+    )
     selfs = (
         score_rows.filter(key_struct("a") == key_struct("b"))
-        .select("run_id", *END_A)
+        .select("run_id", "panel_id", *END_A)
         .distinct()
-        .groupBy("run_id")
+        .groupBy("run_id", "panel_id")
         .agg(F.count("*").alias("n_self"))
     )
     k = candidates.groupBy("panel_id").agg(F.count("*").alias("k"))
     n_expected = F.coalesce(F.col("k") * (F.col("k") - 1) / 2, F.lit(0)).cast("bigint")
     out = (
-        base.join(pairs, "run_id", "left")
-        .join(selfs, "run_id", "left")
+        base.join(pairs, ["run_id", "panel_id"], "left")
+        .join(selfs, ["run_id", "panel_id"], "left")
         .join(k, "panel_id", "left")
         .select(
             "run_id", "panel_id", "n_rows",
@@ -340,15 +342,17 @@ RUN_COMPLETENESS_SQL = f"""WITH {CURRENT_ENERGIES_CTE},
 k AS (SELECT panel_id, count(*) AS k FROM current_candidates GROUP BY ALL),
 base AS (SELECT run_id, panel_id, count(*) AS n_rows, max(scored_at) AS scored_at, min(ingested_at) AS ingested_at
          FROM valid_score_rows GROUP BY ALL),
-pairs AS (SELECT run_id, count(*) AS n_pairs FROM (SELECT DISTINCT run_id, target_a, direction_a, pair_rank_a,
-          target_b, direction_b, pair_rank_b FROM known_pair_rows) GROUP BY ALL),
-selfs AS (SELECT run_id, count(*) AS n_self FROM (SELECT DISTINCT run_id, target_a, direction_a, pair_rank_a
-          FROM valid_score_rows WHERE (target_a, direction_a, pair_rank_a) = (target_b, direction_b, pair_rank_b)) GROUP BY ALL)
+pairs AS (SELECT run_id, panel_id, count(*) AS n_pairs FROM (SELECT DISTINCT run_id, panel_id, target_a, direction_a,
+          pair_rank_a, target_b, direction_b, pair_rank_b FROM known_pair_rows) GROUP BY ALL),
+selfs AS (SELECT run_id, panel_id, count(*) AS n_self FROM (SELECT DISTINCT run_id, panel_id, target_a, direction_a,
+          pair_rank_a FROM valid_score_rows
+          WHERE (target_a, direction_a, pair_rank_a) = (target_b, direction_b, pair_rank_b)) GROUP BY ALL)
 SELECT b.run_id, b.panel_id, b.n_rows, coalesce(p.n_pairs, 0) AS n_pairs, coalesce(s.n_self, 0) AS n_self,
        coalesce(k.k * (k.k - 1) // 2, 0) AS n_expected,
        CASE WHEN coalesce(k.k * (k.k - 1) // 2, 0) > 0 THEN coalesce(p.n_pairs, 0) / (k.k * (k.k - 1) // 2) END AS coverage,
        coalesce(p.n_pairs, 0) = coalesce(k.k * (k.k - 1) // 2, 0) AS "full", b.scored_at, b.ingested_at
-FROM base b LEFT JOIN pairs p USING (run_id) LEFT JOIN selfs s USING (run_id) LEFT JOIN k USING (panel_id)"""
+FROM base b LEFT JOIN pairs p USING (run_id, panel_id) LEFT JOIN selfs s USING (run_id, panel_id)
+LEFT JOIN k USING (panel_id)"""
 
 # DuckDB statement of primers named in reports without a current candidate.
 UNKNOWN_PRIMER_SCORES_SQL = f"""WITH {CURRENT_CANDIDATES_CTE},

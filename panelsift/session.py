@@ -15,10 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelsift") -> SparkSession:
-    """A session with the settings the operators are written for (UTC, AQE, no UI)."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelsift", driver_memory: str = "8g"
+) -> SparkSession:
+    """A session with the settings the operators are written for (UTC, AQE, no UI).
+
+    ``driver_memory`` only takes effect when this call starts the JVM; in local
+    mode the driver heap is also the executors' heap.
+    """
     return (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
