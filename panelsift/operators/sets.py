@@ -94,10 +94,13 @@ def normalize_edits(edits: DataFrame) -> DataFrame:
 
 
 def apply_set_edits(members: DataFrame, edits: DataFrame) -> DataFrame:
-    """Members plus additions minus removals; a removal always wins, repeats count once."""
+    """Members plus additions minus removals; a removal always wins, repeats count once.
+
+    An edit names its primer by its own ``panel_id``; edits of sets that do not
+    exist are dropped by a semi join on the set ids.
+    """
     ed = normalize_edits(edits).filter(F.col("action").isin("add", "remove"))
-    sets = set_panels(members)
-    ed = ed.select("set_id", "action", *KEY).distinct().join(sets, "set_id")
+    ed = ed.select("action", *MEMBER).distinct().join(members.select("set_id").distinct(), "set_id", "left_semi")
     removed = ed.filter("action = 'remove'").select(*MEMBER)
     added = ed.filter("action = 'add'").select(*MEMBER).join(members.select(*MEMBER), MEMBER, "left_anti")
     combined = members.select(*MEMBER, "n").unionByName(added.withColumn("n", F.lit(FILL_DEGREE).cast("bigint")))
@@ -111,18 +114,18 @@ def best_per_slot(members: DataFrame) -> DataFrame:
 
 
 def ineffective_edits(edits: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Edits that change nothing or cannot apply, with the first reason that holds."""
+    """Edits that change nothing or cannot apply, with the first reason that holds; one row per edit."""
     ed = normalize_edits(edits)
-    sets = set_panels(members).withColumnRenamed("panel_id", "set_panel")
-    rep = Window.partitionBy("set_id", "action", *KEY).orderBy("edit_id")
-    ed = ed.join(sets, "set_id", "left").withColumn("_seen", F.row_number().over(rep) > 1)
-    member_keys = members.select("set_id", F.col("panel_id").alias("set_panel"), *KEY).withColumn("_member", F.lit(True))
-    cand_keys = candidates.select(F.col("panel_id").alias("set_panel"), *KEY).withColumn("_cand", F.lit(True))
-    ed = ed.join(member_keys, ["set_id", "set_panel", *KEY], "left").join(cand_keys, ["set_panel", *KEY], "left")
+    known = members.select("set_id").distinct().withColumn("_known", F.lit(True))
+    rep = Window.partitionBy("set_id", "action", *PRIMER).orderBy("edit_id")
+    ed = ed.join(known, "set_id", "left").withColumn("_seen", F.row_number().over(rep) > 1)
+    member_keys = members.select(*MEMBER).withColumn("_member", F.lit(True))
+    cand_keys = candidates.select(*PRIMER).distinct().withColumn("_cand", F.lit(True))
+    ed = ed.join(member_keys, MEMBER, "left").join(cand_keys, PRIMER, "left")
     is_member = F.coalesce("_member", F.lit(False))
     reason = (
         F.when(~F.col("action").isin("add", "remove"), F.lit("bad_action"))
-        .when(F.col("set_panel").isNull(), F.lit("unknown_set"))
+        .when(F.col("_known").isNull(), F.lit("unknown_set"))
         .when(F.col("_seen"), F.lit("repeat"))
         .when((F.col("action") == "remove") & ~is_member, F.lit("remove_absent"))
         .when((F.col("action") == "add") & is_member, F.lit("add_present"))
@@ -184,14 +187,14 @@ SELECT set_id, panel_id, target, min(direction) AS direction, min(pair_rank) AS
 FROM set_members GROUP BY set_id, panel_id, target HAVING count(*) = 1"""
 
 _EDITS_CTE = """
-edits_n AS (SELECT edit_id, set_id, lower(trim(action)) AS action, target, upper(trim(direction)) AS direction, pair_rank
+edits_n AS (SELECT edit_id, set_id, panel_id, lower(trim(action)) AS action, target, upper(trim(direction)) AS direction,
+                   pair_rank
             FROM set_edits)"""
 
 APPLY_SET_EDITS_CTE = f"""{SET_MEMBERS_CTE},
 {_EDITS_CTE},
-ed AS (SELECT DISTINCT e.set_id, s.panel_id, e.action, e.target, e.direction, e.pair_rank
-       FROM edits_n e JOIN (SELECT DISTINCT set_id, panel_id FROM set_members) s USING (set_id)
-       WHERE e.action IN ('add', 'remove')),
+ed AS (SELECT DISTINCT e.set_id, e.panel_id, e.action, e.target, e.direction, e.pair_rank
+       FROM edits_n e WHERE e.action IN ('add', 'remove') AND e.set_id IN (SELECT set_id FROM set_members)),
 edited AS (
   SELECT * FROM (
     SELECT set_id, panel_id, target, direction, pair_rank, n FROM set_members
@@ -212,13 +215,14 @@ BEST_PER_SLOT_SQL = f"WITH {APPLY_SET_EDITS_CTE} SELECT * FROM finished_sets"
 INEFFECTIVE_EDITS_SQL = f"""WITH {CURRENT_CANDIDATES_CTE},
 {SET_MEMBERS_CTE},
 {_EDITS_CTE},
-e AS (SELECT e.*, s.panel_id AS set_panel,
-             row_number() OVER (PARTITION BY e.set_id, e.action, e.target, e.direction, e.pair_rank ORDER BY e.edit_id) > 1 AS seen
-      FROM edits_n e LEFT JOIN (SELECT DISTINCT set_id, panel_id FROM set_members) s USING (set_id))
+e AS (SELECT e.*, e.panel_id AS set_panel, e.set_id IN (SELECT set_id FROM set_members) AS known_set,
+             row_number() OVER (PARTITION BY e.set_id, e.action, e.panel_id, e.target, e.direction, e.pair_rank
+                                ORDER BY e.edit_id) > 1 AS seen
+      FROM edits_n e)
 SELECT edit_id, set_id, reason FROM (
   SELECT edit_id, set_id, CASE
     WHEN action NOT IN ('add', 'remove') THEN 'bad_action'
-    WHEN set_panel IS NULL THEN 'unknown_set'
+    WHEN NOT known_set THEN 'unknown_set'
     WHEN seen THEN 'repeat'
     WHEN action = 'remove' AND NOT EXISTS (SELECT 1 FROM set_members m WHERE m.set_id = e.set_id AND m.panel_id = e.set_panel
          AND m.target = e.target AND m.direction = e.direction AND m.pair_rank = e.pair_rank) THEN 'remove_absent'
