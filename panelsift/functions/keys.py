@@ -100,15 +100,20 @@ def key_struct(suffix: str | None = None) -> Column:
 
 
 def orient_pair(df, a: str = "a", b: str = "b"):
-    """Rename ends so that end A is the smaller primer of each unordered pair."""
+    """Rename ends so that end A is the smaller primer of each unordered pair.
+
+    The ordered pair is built once inside a generator, so later filters and
+    joins on the end columns do not repeat the comparison per predicate.
+    """
     ka = key_struct(a)
     kb = key_struct(b)
-    lo = F.least(ka, kb)
-    hi = F.greatest(ka, kb)
     ends = {f"{c}_{s}" for c in KEY for s in (a, b)}
     others = [c for c in df.columns if c not in ends]
-    return df.select(
-        *others, *[lo[c].alias(f"{c}_a") for c in KEY], *[hi[c].alias(f"{c}_b") for c in KEY]
+    ordered = df.select(
+        *others, F.inline(F.array(F.struct(F.least(ka, kb).alias("_lo"), F.greatest(ka, kb).alias("_hi"))))
+    )
+    return ordered.select(
+        *others, *[F.col(f"_lo.{c}").alias(f"{c}_a") for c in KEY], *[F.col(f"_hi.{c}").alias(f"{c}_b") for c in KEY]
     )
 
 

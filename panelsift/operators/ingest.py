@@ -133,15 +133,19 @@ def candidate_revisions(candidates: DataFrame) -> DataFrame:
 
 
 def _score_checks(scores: DataFrame) -> DataFrame:
-    # The names are split inside a generator so each is split once per row;
-    # filters pushed down later refer to the split fields, not to the raw text.
+    # Names are split and parsed inside generators.  Generator outputs are
+    # opaque to the optimizer, so join-key filters that Catalyst infers and
+    # pushes down later test the parsed fields instead of repeating the split,
+    # regex and casts once per inferred predicate.
     split = scores.select(
         "*",
         F.inline(F.array(F.struct(split_name(F.col("name_a")).alias("_pa"), split_name(F.col("name_b")).alias("_pb")))),
     )
-    return split.withColumns(
-        {"_a": parse_name_parts(F.col("_pa")), "_b": parse_name_parts(F.col("_pb"))}
-    ).withColumn(
+    parsed = split.select(
+        *scores.columns,
+        F.inline(F.array(F.struct(parse_name_parts(F.col("_pa")).alias("_a"), parse_name_parts(F.col("_pb")).alias("_b")))),
+    )
+    return parsed.withColumn(
         "reason",
         F.when(~F.col("_a.ok"), F.lit("bad_name_a"))
         .when(~F.col("_b.ok"), F.lit("bad_name_b"))
