@@ -36,7 +36,22 @@ from panelsift.session import materialize
 
 RUN = ["panel_id", "threshold", "trial"]
 SLOT_COLS = ["target", "direction"]
-DEFAULT_BANDS = (1, 4, 16)
+BAND_GROWTH = 8
+
+
+def geometric_bands(max_level: int, growth: int = BAND_GROWTH) -> tuple[int, ...]:
+    """Upper dg levels of the search bands: 1, 8, 64, ... below ``max_level``.
+
+    Each band is ``growth`` times wider than the one before, so a slot whose
+    first alive edge sits at level k costs O(k) candidate rows, never the whole
+    slot.
+    """
+    bounds = []
+    hi = 1
+    while hi < max_level:
+        bounds.append(hi)
+        hi *= growth
+    return tuple(bounds)
 
 
 @dataclass(frozen=True)
@@ -97,15 +112,16 @@ def nominate(
     dead: DataFrame,
     rule: PruneRule,
     round_no: int,
-    bands: Sequence[int] = DEFAULT_BANDS,
+    bands: Sequence[int] = (1,),
     held: list | None = None,
 ) -> DataFrame:
     """Each open (run, slot)'s alive edge of lowest dg, searched band by band over dg levels.
 
     ``slot_runs`` holds ``RUN`` plus ``target_a, direction_a``.  Returns one row
     per (run, slot) with alive edges: the edge's ends, dg and names.  Band
-    results are persisted and appended to ``held`` so the caller can release
-    them once the round is checkpointed.
+    results are checkpointed; the open-slot tables between bands are persisted
+    and appended to ``held`` so the caller can release them after the round.
+    The search stops at the first band that leaves no slot open.
     """
     held = [] if held is None else held
     pick = _run_hash(rule, round_no, "pick")
@@ -133,13 +149,17 @@ def nominate(
         ).select(
             *slot_key, "w.pair_rank_a", "w.target_b", "w.direction_b", "w.pair_rank_b",
             "w.dg", "w.name_a", "w.name_b",
-        ).persist()
+        )
+        # The next band's open slots refer to this band's result; a checkpoint
+        # keeps that chain linear instead of doubling the plan with each band.
+        best = materialize(best)
         settled.append(best)
-        held.append(best)
         if hi is None:
             break
         open_slots = open_slots.join(best.select(*slot_key), slot_key, "left_anti").persist()
         held.append(open_slots)
+        if open_slots.isEmpty():
+            break
         lo = hi + 1
     out = settled[0]
     for s in settled[1:]:
@@ -253,17 +273,21 @@ def prune(
     trials: Sequence[int] = (1,),
     thresholds: Sequence[float] = (-9,),
     rule: PruneRule = PruneRule(),
-    bands: Sequence[int] = DEFAULT_BANDS,
+    bands: Sequence[int] | None = None,
     max_rounds: int | None = None,
 ) -> PruneResult:
     """Prune every panel of ``valid_edges`` for each threshold and trial.
 
     The driver loop collects only the number of open runs per round; all
-    tables stay distributed and are checkpointed to the session's checkpoint
-    folder each round.
+    tables stay distributed.  Each round checkpoints only the primers it drops
+    (a primer dies once, so rounds never repeat a drop), and the dead set is
+    the union of those per-round tables: a round writes what is new, never the
+    whole history again.
     """
     spark = valid_edges.sparkSession
     edges = prepare_edges(valid_edges)
+    if bands is None:
+        bands = geometric_bands(edges.agg(F.max("lvl")).first()[0] or 1)
     primers = materialize(primer_degrees(edges))
     slots = primers.groupBy("panel_id", *SLOT_COLS).agg(F.count("*").alias("size")).select(
         "panel_id", F.col("target").alias("target_a"), F.col("direction").alias("direction_a"), "size"
@@ -273,6 +297,7 @@ def prune(
     dead = spark.createDataFrame([], dead_schema)
     open_runs = runs
     finished = []
+    kept: list = []
     round_no = 1
     while True:
         dead_slot = dead.groupBy(*RUN, "target", "direction").agg(F.count("*").alias("n_dead")).select(
@@ -287,24 +312,26 @@ def prune(
         held: list = []
         noms = nominate(slot_runs, edges, dead, rule, round_no, bands, held)
         run_min = noms.groupBy(*RUN).agg(F.min("dg").alias("min_dg"))
-        going = materialize(
+        going = (
             open_runs.join(run_min, RUN, "left")
             .withColumn("go", F.coalesce(F.col("min_dg") < F.col("threshold"), F.lit(False)))
+            .persist()
         )
-        done = going.filter(~F.col("go")).select(*RUN, F.lit(round_no - 1).alias("rounds"))
-        finished.append(done)
-        cont = going.filter("go").select(*RUN)
-        chosen = noms.join(cont, RUN, "left_semi")
-        if rule.violating_only:
-            chosen = chosen.filter(F.col("dg") < F.col("threshold"))
-        new_dead = drops_from(chosen, rule, round_no).select(
-            *RUN, *[F.col(f"drop_{c}").alias(c) for c in KEY]
-        )
-        dead = materialize(dead.unionByName(new_dead).distinct())
-        open_runs = materialize(cont)
+        kept.append(going)
+        finished.append(going.filter(~F.col("go")).select(*RUN, F.lit(round_no - 1).alias("rounds")))
+        cont = materialize(going.filter("go").select(*RUN))
+        n_open = cont.count()
+        if n_open:
+            chosen = noms.join(cont, RUN, "left_semi")
+            if rule.violating_only:
+                chosen = chosen.filter(F.col("dg") < F.col("threshold"))
+            new_dead = drops_from(chosen, rule, round_no).select(
+                *RUN, *[F.col(f"drop_{c}").alias(c) for c in KEY]
+            ).distinct()
+            dead = dead.unionByName(materialize(new_dead))
         for frame in held:
             frame.unpersist()
-        n_open = open_runs.count()
+        open_runs = cont
         if n_open == 0 or (max_rounds is not None and round_no >= max_rounds):
             if n_open:
                 finished.append(open_runs.select(*RUN, F.lit(round_no).alias("rounds")))
@@ -313,7 +340,10 @@ def prune(
     all_done = finished[0]
     for f in finished[1:]:
         all_done = all_done.unionByName(f)
-    return PruneResult(edges=edges, primers=primers, runs=materialize(all_done), dead=dead)
+    done = materialize(all_done)
+    for frame in kept:
+        frame.unpersist()
+    return PruneResult(edges=edges, primers=primers, runs=done, dead=dead)
 
 
 def first_round(valid_edges: DataFrame, threshold: float = -9, rule: PruneRule = PruneRule(), trial: int = 1) -> DataFrame:
