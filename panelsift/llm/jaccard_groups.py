@@ -35,9 +35,9 @@ from panelsift.session import materialize, scratch_path
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Shingles that one group stores, about; a longer document is a group of its own.
-GROUP_SHINGLES = 1 << 18
+GROUP_SHINGLES = 1 << 19
 #: Documents held against a group in one task.
-GROUP_QUERIES = 512
+GROUP_QUERIES = 1024
 
 _CLASS_RATIO = 1.5
 
@@ -168,8 +168,14 @@ def _direct_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("set_hash").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
     right = sets.select(F.col("set_hash").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return pairs.join(left, "a").join(right, "b").where(near).where(similar("n_a", "s_a", "n_b", "s_b")).select("a", "b")
+    sizes = sets.select("set_hash", "n")
+    near = (
+        pairs.join(sizes.withColumnRenamed("set_hash", "a"), "a")
+        .join(sizes.withColumnsRenamed({"set_hash": "b", "n": "m"}), "b")
+        .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+        .select("a", "b")
+    )
+    return near.join(left, "a").join(right, "b").where(similar("n_a", "s_a", "n_b", "s_b")).select("a", "b")
 
 
 def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
@@ -206,18 +212,23 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
 
 
 def _groups(families: DataFrame) -> DataFrame:
-    """Add ``group_id`` to ``set_hash, n, family, component``; large components get groups of their own."""
-    volume = families.groupBy("family", "component").agg(F.sum("n").alias("volume"))
+    """Add ``group_id`` to ``set_hash, n, family, component``.
+
+    The members of a group belong to one family and have similar sizes; large
+    components get groups of their own.
+    """
+    families = families.withColumn("band", F.floor(F.log("n") * 10))
+    volume = families.groupBy("family", "band", "component").agg(F.sum("n").alias("volume"))
     large = F.col("volume") >= GROUP_SHINGLES
-    rest = volume.where(~large).groupBy("family").agg(F.sum("volume").alias("rest"))
+    rest = volume.where(~large).groupBy("family", "band").agg(F.sum("volume").alias("rest"))
     split = F.when(large, F.pmod(F.xxhash64("set_hash"), F.ceil(F.col("volume") / GROUP_SHINGLES))).otherwise(
         F.pmod(F.xxhash64("component"), F.ceil(F.col("rest") / GROUP_SHINGLES))
     )
     return (
-        families.join(volume, ["family", "component"])
-        .join(rest, "family", "left")
-        .withColumn("group_id", F.xxhash64("family", F.when(large, F.col("component")), split))
-        .drop("volume", "rest")
+        families.join(volume, ["family", "band", "component"])
+        .join(rest, ["family", "band"], "left")
+        .withColumn("group_id", F.xxhash64("family", "band", F.when(large, F.col("component")), split))
+        .drop("volume", "rest", "band")
     )
 
 
@@ -259,12 +270,16 @@ def link_similar(
     unsettled = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     meeting = placed.join(unsettled.select("part"), "part").select("part", "set_hash", "component", "family")
     asked = meeting.select("part", F.col("family").alias("asked")).distinct()
-    asking = meeting.select("part", "set_hash", "component").join(asked, "part").groupBy("set_hash", "component", "asked").agg(F.lit(1))
+    asking = meeting.select("part", "set_hash", "component").join(asked, "part").select("set_hash", "component", "asked").distinct()
+    asking = asking.join(known.select("set_hash", "n"), "set_hash")
     groups = materialize(_groups(known))
-    contents = groups.groupBy("family", "group_id").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    contents = groups.groupBy(F.col("family").alias("asked"), "group_id").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
     queries = (
-        asking.join(contents.withColumnRenamed("family", "asked"), "asked")
+        asking.join(contents, "asked")
         .where("low <> component OR high <> component")
+        .where((100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
         .select("set_hash", "component", "group_id")
     )
     queries = materialize(queries)

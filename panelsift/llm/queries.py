@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsift.llm import exact_dedup, jaccard_groups, language_id, mixing, packing
+from panelsift.llm import exact_dedup, html_text, jaccard_groups, language_id, mixing, packing, repeats, url_filters, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,33 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 90 % of their three-word shingles."""
     return jaccard_groups.link_similar(_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
+    vector = F.transform("embedding", lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), None).otherwise(F.floor(x.cast("double") * 256).cast("double")))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", vector.alias("vector"))
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+#: Host, path and verdict of the URL rules.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by its URL and its aliases."""
+    rules = spark.sql("SELECT * FROM VALUES " + ", ".join(map(str, URL_RULES)) + " AS rules(host, path, verdict)")
+    return url_filters.judge_pages(_table(spark, folder, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = _table(spark, folder, "pages")
+    found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train_labeller(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

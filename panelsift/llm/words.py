@@ -108,3 +108,20 @@ def _hash_pass(data: np.ndarray, offsets: np.ndarray, first: int, fold_case: boo
     codes = _CODES[fold_case][data]
     codes *= _power_table(int(place.max()) + 1)[place]
     return WordHashes(first, mix(np.add.reduceat(codes, starts)), bounds)
+
+
+_inverse_powers = np.ones(1, np.uint64)
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` consecutive words; empty if there are fewer."""
+    global _inverse_powers
+    if len(hashes) < size:
+        return np.zeros(0, np.uint64)
+    if len(_inverse_powers) <= len(hashes):
+        steps = np.full(2 * len(hashes), pow(_BASE | 1, -1, 1 << 64), np.uint64)
+        steps[0] = 1
+        _inverse_powers = np.multiply.accumulate(steps)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power_table(len(hashes))[: len(hashes)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _inverse_powers[: len(hashes) - size + 1])
