@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Pages that the network learns from, at most; of each, only that many blocks.
 TRAINING_PAGES = 300
 TRAINING_BLOCKS = 60
-PATH_BUCKETS, WORD_BUCKETS, COUNTS, HIDDEN = 64, 32, 6, 16
+PATH_BUCKETS, WORD_BUCKETS, COUNTS, HIDDEN = 128, 32, 6, 16
 FEATURES = PATH_BUCKETS + WORD_BUCKETS + COUNTS
 #: Blocks from which a page is read in overlapping stretches, and their overlap.
 STRETCH, OVERLAP = 512, 64
@@ -253,7 +253,7 @@ def _is_main(block: Block) -> bool:
 
 def _made_up_page(random: np.random.Generator, main: list[str], other: list[str]) -> tuple[list[Block], np.ndarray]:
     """A training page with a random layout around known main text; parts go by element or by class."""
-    parts = [str(p) for p in random.permutation(list(_PART_NAMES))[: random.integers(2, 8)]]
+    parts = [str(p) for p in random.permutation(list(_PART_NAMES))[: random.integers(0, 8)]]
     elements = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
     outer = [("html", ()), ("body", ())] + [("div", ())] * int(random.integers(0, 3))
     named = (str(random.choice(["div", "section", "article"])), tuple(_PARTS.findall(str(random.choice(_MAIN_NAMES.split())))))

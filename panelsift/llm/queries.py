@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsift.llm import exact_dedup, html_text, jaccard_groups, language_id, mixing, packing, repeats, url_filters, vector_search
+from panelsift.llm import exact_dedup, html_text, jaccard_groups, language_id, mixing, packing, repeats, suffix_tree, url_filters, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train_labeller(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from four fifths of them."""
+    scored = suffix_tree.score_texts(_table(spark, folder, "documents"), _fold(5) != 1)
+    columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), *columns)
