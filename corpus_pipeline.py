@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelsift.llm import exact_dedup, jaccard_groups, language_id, mixing, packing
-from panelsift.session import scratch_path
+from panelsift.llm.frames import store
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +48,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is stored before the next stage reads it."""
-    path = f"{sf_dir}/documents.parquet"
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        result = stage(spark, spark.read.parquet(path), sf_dir)
-        path = scratch_path(spark, name.replace(" ", "-"))
-        result.write.parquet(path)
-    return spark.read.parquet(path)
+        docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelsift.llm.frames import join_null_safe, whole_rows
-from panelsift.session import scratch_path
+from panelsift.llm.frames import join_null_safe, store, whole_rows
 
 #: Characters under the prefix hash.
 PREFIX_CHARS = 200
@@ -39,7 +38,6 @@ def find_copies(
     of the normalised text.  It is null where length and prefix already show
     that no other text is equal, unless ``digest_all`` asks for it everywhere.
     """
-    spark = documents.sparkSession
     text = normalised(F.col(text_col))
     shape = documents.select(F.length(text).alias("n"), F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"))
     same_length = Window.partitionBy("n")
@@ -56,8 +54,7 @@ def find_copies(
         "bucket", F.pmod(F.xxhash64(F.length("text"), F.xxhash64(F.substring("text", 1, prefix_chars))), F.lit(BUCKETS))
     )
     digest = F.sha2(F.encode("text", "UTF-8"), 256)
-    path = scratch_path(spark, "digests")
-    (
+    digests = store(
         rows.join(F.broadcast(surviving.withColumn("open", F.lit(True))), "bucket", "left")
         .select(
             "doc_id",
@@ -65,10 +62,9 @@ def find_copies(
             F.coalesce("open", F.lit(False)).alias("open"),
             "text",
         )
-        .select("doc_id", "open", F.when(F.col("digested"), digest).alias("text_sha256"))
-        .write.parquet(path)
+        .select("doc_id", "open", F.when(F.col("digested"), digest).alias("text_sha256")),
+        "digests",
     )
-    digests = spark.read.parquet(path)
     groups = (
         digests.where("open")
         .groupBy("text_sha256")

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsift.llm.bit_filter import BitFilter
-from panelsift.llm.frames import join_null_safe, whole_rows
+from panelsift.llm.frames import join_null_safe, store, whole_rows
 from panelsift.llm.words import hash_words, mix
 from panelsift.operators.components import connected_components
-from panelsift.session import materialize, scratch_path
+from panelsift.session import materialize
 
 #: Words per shingle and least similarity in percent, unless the caller says otherwise.
 SHINGLE_WORDS = 5
@@ -246,11 +246,8 @@ def link_similar(
     smallest id that links reach, the row's own included.  A text without
     words, or null, has no shingle and links with nothing.
     """
-    spark = documents.sparkSession
     documents = documents.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    path = scratch_path(spark, "sketches")
-    _sketches(documents, shingle_words, percent).write.parquet(path)
-    sketches = spark.read.parquet(path)
+    sketches = store(_sketches(documents, shingle_words, percent), "sketches")
 
     parts = sketches.select("set_hash", F.explode("parts").alias("part"))
     buckets = parts.groupBy("part").agg(F.min("set_hash").alias("leader"), F.max("set_hash").alias("last"))

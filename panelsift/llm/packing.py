@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from panelsift.llm.frames import store
 from panelsift.llm.words import WORD_PATTERN
-from panelsift.session import scratch_path
 
 CAPACITY = 2048
 #: Id that ends every document.
@@ -222,9 +222,7 @@ def pack_documents(
     The pieces are stored once in the shared scratch folder, without their ids.
     An empty table gives an empty result.
     """
-    path = scratch_path(documents.sparkSession, "pieces")
-    token_pieces(documents, tokenizer_path, id_col, text_col, capacity).write.parquet(path)
-    return pack_pieces(documents.sparkSession.read.parquet(path), capacity)
+    return pack_pieces(store(token_pieces(documents, tokenizer_path, id_col, text_col, capacity), "pieces"), capacity)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

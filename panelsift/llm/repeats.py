@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsift.llm.bit_filter import BitFilter
-from panelsift.llm.frames import join_null_safe
+from panelsift.llm.frames import join_null_safe, store
 from panelsift.llm.words import hash_words, mix, window_hashes
-from panelsift.session import materialize, scratch_path
+from panelsift.session import materialize
 
 #: Words of the shortest passage that is removed.
 PASSAGE_WORDS = 50
@@ -131,9 +131,7 @@ def find_repeats(documents: DataFrame, outlines: DataFrame, passage: int = PASSA
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    path = scratch_path(documents.sparkSession, "passages")
-    keyed.mapInArrow(extend, f"doc_id {kind}, text_hash long, start int, passage long").write.parquet(path)
-    found = documents.sparkSession.read.parquet(path)
+    found = store(keyed.mapInArrow(extend, f"doc_id {kind}, text_hash long, start int, passage long"), "passages")
     first = found.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     repeated = found.join(first, "passage").where("first_id < doc_id")
     return repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("starts"))
@@ -152,18 +150,15 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     as given.  A null text has no words.  Rows with a null id neither lose
     words nor take them from others; of rows with one id, none is earlier.
     """
-    spark = documents.sparkSession
     documents = documents.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    path = scratch_path(spark, "outlines")
-    _outlines(documents, passage // 2).write.parquet(path)
-    outlines = spark.read.parquet(path)
+    outlines = store(_outlines(documents, passage // 2), "outlines")
     first = outlines.where(F.col("n_words") >= passage).groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     outlines = outlines.join(first.where("first_id < last_id"), "text_hash", "left")
     outlines = _with_keys(outlines.withColumn("is_copy", F.coalesce(F.col("first_id") < F.col("doc_id"), F.lit(False))))
     repeats = materialize(find_repeats(documents, outlines, passage))
     copies = outlines.where("is_copy").select("doc_id", "text_hash").distinct()
     changes = materialize(
-        repeats.select("doc_id", "text_hash", "starts").unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>")))
+        join_null_safe(repeats, copies, ["doc_id", "text_hash"], "left_anti").unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>")))
     )
     changed = BitFilter(changes.select(F.xxhash64("doc_id").alias("key")), "key")
 

@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelsift.llm.frames import join_null_safe
+from panelsift.llm.frames import join_null_safe, store
 from panelsift.llm.words import hash_words, mix
-from panelsift.session import scratch_path
 
 #: Words whose counts every task holds; all others are joined.
 FREQUENT_WORDS = 1 << 17
@@ -216,10 +215,8 @@ def score_texts(documents: DataFrame, training: Column, id_col: str = "doc_id",
                 names=["kind", "word", "key", "n", "training", "tokens"],
             )
 
-    path = scratch_path(spark, "tokens")
     schema = "kind int, word long, key long, n long, training boolean, tokens array<long>"
-    rows.select("key", "training", "text").mapInArrow(count, schema).write.partitionBy("kind").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = store(rows.select("key", "training", "text").mapInArrow(count, schema), "tokens", "kind")
     seen = F.when(F.col("training"), F.col("n")).otherwise(0)
     rare = stored.where("kind = 0").select("word", "key", "n", F.sum(seen).over(Window.partitionBy("word")).alias("seen"))
     rare_words = stored.where("kind = 0 AND training").groupBy("word").agg(F.sum("n").alias("n")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).first()
