@@ -1,177 +1,25 @@
-"""Conflict graphs: connected clusters of strong binders and an optimal conflict-free choice.
-
-Components are found by iterative minimum-label propagation over the edge
-table, checkpointed every iteration; the number of iterations follows the
-graph's diameter, not its size.
-"""
+"""Conflict graphs: connected clusters of primers that bind strongly."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelsift.functions.keys import END_A, END_B, KEY, PRIMER, SLOT
-from panelsift.operators.energies import symmetric_edges
-from panelsift.session import materialize
+from panelsift.functions.keys import KEY, PRIMER
+from panelsift.operators.components import connected_components
 
 STRONG_DG = -9
 
 
-def _label(prefix: str) -> F.Column:
-    return F.struct(*[F.col(f"{c}_{prefix}").alias(c) for c in KEY])
-
-
-def connected_components(links: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Per node of the symmetric link table: the smallest node key of its component.
-
-    ``links`` has ``panel_id`` and both end keys, in both orientations.
-    """
-    links = materialize(links.select("panel_id", *END_A, *END_B))
-    labels = materialize(
-        links.groupBy("panel_id", *END_A).agg(F.min(_label("b")).alias("nb")).select(
-            "panel_id", *END_A, F.least(_label("a"), F.col("nb")).alias("label")
-        )
-    )
-    for _ in range(max_iterations):
-        via = links.join(labels.select("panel_id", *[F.col(c).alias(c.replace("_a", "_b")) for c in END_A], "label"),
-                         ["panel_id", *END_B])
-        best = via.groupBy("panel_id", *END_A).agg(F.min("label").alias("nl"))
-        joined = labels.join(best, ["panel_id", *END_A], "left")
-        updated = materialize(
-            joined.select("panel_id", *END_A, F.least("label", F.coalesce("nl", "label")).alias("label"),
-                          (F.col("nl") < F.col("label")).alias("_chg"))
-        )
-        changed = updated.filter("_chg").limit(1).count()
-        labels = updated.drop("_chg")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select("panel_id", *[F.col(f"{c}_a").alias(c) for c in KEY], "label")
+def _end(suffix: str) -> F.Column:
+    return F.struct("panel_id", *[F.col(f"{c}_{suffix}").alias(c) for c in KEY])
 
 
 def conflict_components(energies: DataFrame, threshold: float = STRONG_DG) -> DataFrame:
     """Primers linked by energies below ``threshold``, grouped into connected components."""
-    strong = symmetric_edges(energies.filter(F.col("dg") < F.lit(threshold)))
-    comps = connected_components(strong)
-    sizes = comps.groupBy("panel_id", "label").agg(F.count("*").alias("comp_size"))
-    return comps.join(sizes, ["panel_id", "label"]).select(
-        *PRIMER,
-        F.col("label.target").alias("comp_target"),
-        F.col("label.direction").alias("comp_direction"),
-        F.col("label.pair_rank").alias("comp_pair_rank"),
-        "comp_size",
-    )
-
-
-CHOICE_SCHEMA = (
-    "panel_id BIGINT, target INT, direction STRING, pair_rank INT, comp_slots INT, optimal BOOLEAN"
-)
-
-
-def _solve_component(pdf: pd.DataFrame, node_limit: int) -> pd.DataFrame:
-    """Exact branch and bound: one primer or none per slot, no conflicting pair, most slots covered.
-
-    Among optimal choices the lowest summed rank wins, then the first in slot
-    and rank order.  ``optimal`` is false only if the node limit stopped the search.
-    """
-    options = pdf[pdf["kind"] == "option"]
-    conflicts = pdf[pdf["kind"] == "conflict"]
-    slots = sorted({(t, d) for t, d in zip(options["target"], options["direction"])})
-    per_slot = [
-        sorted(int(r) for r in options[(options["target"] == t) & (options["direction"] == d)]["pair_rank"])
-        for t, d in slots
-    ]
-    bad = set()
-    for row in conflicts.itertuples(index=False):
-        a = (row.target, row.direction, row.pair_rank)
-        b = (row.target_b, row.direction_b, row.pair_rank_b)
-        bad.add((a, b))
-        bad.add((b, a))
-    best = {"cover": -1, "ranks": None, "pick": None}
-    nodes = 0
-    stopped = False
-    chosen: list = []
-
-    def visit(i: int, cover: int, ranks: int):
-        nonlocal nodes, stopped
-        nodes += 1
-        if nodes > node_limit:
-            stopped = True
-            return
-        left = len(slots) - i
-        if cover + left < best["cover"] or (cover + left == best["cover"] and ranks >= best["ranks"]):
-            return
-        if i == len(slots):
-            best.update(cover=cover, ranks=ranks, pick=list(chosen))
-            return
-        t, d = slots[i]
-        for r in per_slot[i]:
-            key = (t, d, r)
-            if any((key, c) in bad for c in chosen if c is not None):
-                continue
-            chosen.append(key)
-            visit(i + 1, cover + 1, ranks + r)
-            chosen.pop()
-            if stopped:
-                return
-        chosen.append(None)
-        visit(i + 1, cover, ranks)
-        chosen.pop()
-
-    visit(0, 0, 0)
-    panel = int(pdf["panel_id"].iloc[0])
-    rows = [(panel, k[0], k[1], k[2], len(slots), not stopped) for k in (best["pick"] or []) if k is not None]
-    return pd.DataFrame(rows, columns=["panel_id", "target", "direction", "pair_rank", "comp_slots", "optimal"])
-
-
-def optimal_conflict_free_set(valid: DataFrame, energies: DataFrame, threshold: float = STRONG_DG,
-                              node_limit: int = 2_000_000) -> DataFrame:
-    """Per panel, one valid primer per slot covering the most slots with no pair below ``threshold``.
-
-    Slots with a conflict-free primer take their best-ranked one.  The other
-    slots are split into independent clusters (slots linked by a conflict) and
-    each cluster is solved exactly by branch and bound in its own task.
-    """
-    strong = energies.filter(F.col("dg") < F.lit(threshold))
-    pool = valid.select(*PRIMER)
-    ends_a = pool.select("panel_id", *[F.col(c).alias(f"{c}_a") for c in KEY])
-    ends_b = pool.select("panel_id", *[F.col(c).alias(f"{c}_b") for c in KEY])
-    strong = strong.join(ends_a, ["panel_id", *END_A], "left_semi").join(ends_b, ["panel_id", *END_B], "left_semi")
-    strong = materialize(strong.select("panel_id", *END_A, *END_B))
-    sym = symmetric_edges(strong.withColumn("dg", F.lit(0)))
-    touched = sym.select("panel_id", *[F.col(f"{c}_a").alias(c) for c in KEY]).distinct()
-    free = pool.join(touched, PRIMER, "left_anti")
-    easy = free.groupBy(*SLOT).agg(F.min("pair_rank").alias("pair_rank"))
-    hard_options = pool.join(easy.select(*SLOT), SLOT, "left_anti")
-    # Slots are linked when any of their primers conflict; find clusters of slots.
-    slot_links = sym.join(easy.select("panel_id", F.col("target").alias("target_a"), F.col("direction").alias("direction_a")),
-                          ["panel_id", "target_a", "direction_a"], "left_anti").join(
-        easy.select("panel_id", F.col("target").alias("target_b"), F.col("direction").alias("direction_b")),
-        ["panel_id", "target_b", "direction_b"], "left_anti",
-    ).select(
-        "panel_id", "target_a", "direction_a", F.lit(0).alias("pair_rank_a"),
-        "target_b", "direction_b", F.lit(0).alias("pair_rank_b"),
-    ).distinct()
-    slot_comp = connected_components(slot_links).select(
-        "panel_id", "target", "direction", F.col("label").alias("comp")
-    )
-    options = hard_options.join(slot_comp, SLOT).select(
-        "panel_id", "comp", F.lit("option").alias("kind"), *KEY,
-        F.lit(None).cast("int").alias("target_b"), F.lit(None).cast("string").alias("direction_b"),
-        F.lit(None).cast("int").alias("pair_rank_b"),
-    )
-    conflicts = strong.join(
-        slot_comp.select("panel_id", F.col("target").alias("target_a"), F.col("direction").alias("direction_a"), "comp"),
-        ["panel_id", "target_a", "direction_a"],
-    ).select(
-        "panel_id", "comp", F.lit("conflict").alias("kind"),
-        F.col("target_a").alias("target"), F.col("direction_a").alias("direction"), F.col("pair_rank_a").alias("pair_rank"),
-        "target_b", "direction_b", "pair_rank_b",
-    )
-    solved = options.unionByName(conflicts).groupBy("panel_id", "comp").applyInPandas(
-        lambda pdf: _solve_component(pdf, node_limit), CHOICE_SCHEMA
+    strong = energies.filter(F.col("dg") < F.lit(threshold)).select(_end("a").alias("a"), _end("b").alias("b"))
+    members = connected_components(strong)
+    sizes = members.groupBy("component").agg(F.count("*").alias("comp_size"))
+    return members.join(sizes, "component").select(
+        *[F.col(f"node.{c}").alias(c) for c in PRIMER], *[F.col(f"component.{c}").alias(f"comp_{c}") for c in KEY], "comp_size"
     )
-    easy_rows = easy.select(*PRIMER, F.lit(1).alias("comp_slots"), F.lit(True).alias("optimal"))
-    return easy_rows.unionByName(solved)

@@ -163,7 +163,12 @@ def score_quarantine(scores: DataFrame) -> DataFrame:
 
 
 def valid_score_rows(scores: DataFrame) -> DataFrame:
-    """Parsed, validated energy report rows; exact repeats count once.
+    """Parsed, validated energy report rows; exact repeats count once."""
+    return parsed_score_rows(scores).distinct()
+
+
+def parsed_score_rows(scores: DataFrame) -> DataFrame:
+    """Parsed, validated energy report rows as delivered, for uses that repeats do not change.
 
     End A comes from ``name_a`` and end B from ``name_b`` as written; rows that
     score a primer against itself are kept.
@@ -181,7 +186,7 @@ def valid_score_rows(scores: DataFrame) -> DataFrame:
         F.col("dg").cast("decimal(9,4)").alias("dg"),
         "scored_at",
         "ingested_at",
-    ).distinct()
+    )
 
 
 _CANDIDATE_NORM_CTE = """

@@ -24,6 +24,38 @@ def normalize_set_rows(sets: DataFrame) -> DataFrame:
     return rows.groupBy(*MEMBER).agg(F.max("n").alias("n"), F.max("retain").alias("retain"))
 
 
+def set_diff(sets: DataFrame) -> DataFrame:
+    """Changes from the earlier to the later saved set, for every two sets of a panel.
+
+    A set is as old as its latest row; of equally old ones the smaller
+    ``set_id`` comes first.  Within a slot, ranks that only one of the sets has
+    are matched in ascending order: a match is ``swapped``, the rest is
+    ``removed`` or ``added``.
+    """
+    rows = sets.withColumn("direction", norm_direction("direction")).filter(is_direction(F.col("direction")))
+    slots = rows.groupBy("set_id", *SLOT).agg(F.collect_set("pair_rank").alias("ranks"))
+    saved = rows.groupBy("panel_id", "set_id").agg(F.max("saved_at").alias("at"))
+    earlier = saved.select("panel_id", F.struct("at", "set_id").alias("old"))
+    later = saved.select("panel_id", F.struct("at", "set_id").alias("new"))
+    pairs = earlier.join(later, "panel_id").filter(F.col("old") < F.col("new"))
+    pairs = pairs.select("panel_id", F.col("old.set_id").alias("from_set"), F.col("new.set_id").alias("to_set"))
+
+    def side(end: str, column: str) -> DataFrame:
+        own = pairs.join(slots.withColumnRenamed("set_id", end), ["panel_id", end])
+        return own.select("panel_id", "from_set", "to_set", "target", "direction", F.col("ranks").alias(column))
+
+    keys = ["panel_id", "from_set", "to_set", "target", "direction"]
+    none = F.array().cast("array<int>")
+    both = side("from_set", "old").join(side("to_set", "new"), keys, "full").select(
+        *keys, F.coalesce("old", none).alias("old"), F.coalesce("new", none).alias("new")
+    )
+    changes = F.arrays_zip(
+        F.array_sort(F.array_except("old", "new")).alias("old_rank"), F.array_sort(F.array_except("new", "old")).alias("new_rank")
+    )
+    change = F.when(F.col("old_rank").isNull(), "added").when(F.col("new_rank").isNull(), "removed").otherwise("swapped")
+    return both.select(*keys, F.inline(changes).alias("old_rank", "new_rank")).select(*keys, change.alias("change"), "old_rank", "new_rank")
+
+
 def expected_slots(candidates: DataFrame) -> DataFrame:
     """Distinct slots of each panel's current candidates."""
     return candidates.select(*SLOT).distinct()

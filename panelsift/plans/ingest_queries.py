@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelsift.operators import edges as E
 from panelsift.operators import energies as N
 from panelsift.operators import ingest as I
+from panelsift.session import scratch_path
+from panelsift.sources.sinks import store_table
 from panelsift.sources.tables import Tables
 
 FLAGSHIP_PANEL = 10000007
@@ -25,7 +27,8 @@ def load_valid_score_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_current_energies(spark: SparkSession, folder: str) -> DataFrame:
-    return N.current_pair_energies(load_valid_score_rows(spark, folder), load_current_candidates(spark, folder))
+    rows = I.parsed_score_rows(Tables(spark, folder).dimer_scores)
+    return N.current_pair_energies(rows, load_current_candidates(spark, folder))
 
 
 def load_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +49,8 @@ def load_valid_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Current candidate table: latest valid upload per primer."""
-    return load_current_candidates(spark, folder)
+    """Current candidate table, stored by panel: latest valid upload per primer."""
+    return store_table(load_current_candidates(spark, folder), scratch_path(spark, "candidates"))
 
 
 def candidate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +64,8 @@ def candidate_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_dimer_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed and validated energy report rows."""
-    return load_valid_score_rows(spark, folder)
+    """Parsed and validated energy report rows, stored by panel."""
+    return store_table(load_valid_score_rows(spark, folder), scratch_path(spark, "score-rows"))
 
 
 def score_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +84,8 @@ def self_energies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symmetric_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Current energies in both orientations."""
-    return load_edges(spark, folder)
+    """Current energies in both orientations, stored by panel."""
+    return store_table(load_edges(spark, folder), scratch_path(spark, "edges"))
 
 
 def lookup_pair(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +143,8 @@ def valid_primers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Edges between two valid primers."""
-    return load_valid_edges(spark, folder)
+    """Edges between two valid primers, stored by panel."""
+    return store_table(load_valid_edges(spark, folder), scratch_path(spark, "valid-edges"))
 
 
 def worst_per_primer(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelsift.operators import constraints as C
 from panelsift.operators import repair as R
@@ -14,6 +15,8 @@ from panelsift.plans.ingest_queries import (
     load_valid_primers,
     load_valid_score_rows,
 )
+from panelsift.session import materialize, scratch_path
+from panelsift.sources.sinks import write_named_files
 from panelsift.sources.tables import Tables
 
 
@@ -133,5 +136,14 @@ def evaluate_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Finished sets with sequences and measurements."""
-    return C.attach_sequences(load_finished_sets(spark, folder), load_current_candidates(spark, folder))
+    """Finished sets with sequences and measurements; also written as one CSV file with a header per set."""
+    rows = materialize(C.attach_sequences(load_finished_sets(spark, folder), load_current_candidates(spark, folder)))
+    order = F.struct("target", "direction", "pair_rank").alias("order")
+    path = scratch_path(spark, "set-csv")
+    write_named_files(rows.select("*", order), "set_id", ["order"], path, "{}.csv".format, fmt="csv", header=True)
+    return rows
+
+
+def set_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Members added, removed and swapped between every two saved sets of a panel."""
+    return S.set_diff(Tables(spark, folder).panel_sets)

@@ -79,11 +79,6 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -97,6 +92,5 @@ __all__ = [
     "checkpoint_dir",
     "scratch_path",
     "materialize",
-    "local_path",
     "path_exists",
 ]

@@ -18,9 +18,12 @@ PARTITION = "panel_id"
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str = PARTITION) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
+    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are brought together by partition; adaptive execution splits a large one over several tasks.
+    """
     (
-        df.repartition(partition)
+        df.hint("rebalance", F.col(partition))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
@@ -28,6 +31,12 @@ def write_partitioned(df: DataFrame, path: str, partition: str = PARTITION) -> N
     )
 
 
+def store_table(df: DataFrame, path: str, partition: str = PARTITION) -> DataFrame:
+    """Write ``df`` partitioned and read it back with its own column types, also if it is empty."""
+    write_partitioned(df, path, partition)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -85,6 +94,7 @@ def write_named_files(
         .sortWithinPartitions(key, *order)
         .select(key, *payload)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", 0)
         .partitionBy(key)
     )
     if fmt == "text":
@@ -101,6 +111,8 @@ def write_named_files(
             continue
         value = name.split("=", 1)[1]
         parts = [s.getPath() for s in fs.listStatus(part_dir) if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"{len(parts)} part files for {value} in {staging}; expected one")
         target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{file_name(value)}")
         if fs.exists(target):
             fs.delete(target, False)
@@ -108,8 +120,3 @@ def write_named_files(
         written.append(str(target))
     fs.delete(root, True)
     return sorted(written)
-
-
-def read_named_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files in ``path`` with their file name (for round-trip checks)."""
-    return spark.read.text(path).select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value")

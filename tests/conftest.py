@@ -14,14 +14,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 # Python workers start from the JVM's environment, so the package must be on their path too.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def folder(name: str) -> str:
-    """A table folder below the test data folder, e.g. ``sf0.001`` or ``odd``."""
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from panelsift.session import build_session
@@ -36,11 +28,15 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small():
+    from folders import folder
+
     return folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd():
+    from folders import folder
+
     return folder("odd")
 
 

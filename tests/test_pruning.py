@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import folder
+from folders import folder
 from panelsift.operators import pruning as P
 from panelsift.plans import search_queries as sq
 from panelsift.plans.ingest_queries import load_valid_edges
