@@ -40,6 +40,8 @@ GROUP_SHINGLES = 1 << 19
 GROUP_QUERIES = 1024
 
 _CLASS_RATIO = 1.5
+#: From so many differing shingles on, there are parts to spare: similar sets share ``_SURE_PARTS`` even if some are empty.
+_MANY_DIFFERING, _SURE_PARTS, _EMPTY_PARTS = 8, 3, 2
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -63,8 +65,36 @@ def _size_classes(percent: int) -> np.ndarray:
     return np.array(ends)
 
 
+def _differing(size: int, percent: int) -> int:
+    """Most shingles that only one of two similar sets has, if both have at most ``size``."""
+    return 2 * size * (100 - percent) // (100 + percent)
+
+
+def _parts(scheme: int, percent: int) -> tuple[int, int]:
+    """Number of parts in a size class, and how many empty ones a set may have without naming them."""
+    differing = _differing(int(_size_classes(percent)[scheme]), percent)
+    empty = _EMPTY_PARTS if differing >= _MANY_DIFFERING else 0
+    return differing + (_SURE_PARTS + empty if empty else 1), empty
+
+
+def sure_parts(n: int, percent: int) -> int:
+    """Number of parts that a set of ``n`` shingles shares with every other set that is similar enough.
+
+    Each part that is not shared takes one of the few shingles in which the sets may differ.
+    """
+    ends = _size_classes(percent)
+    own = int(np.searchsorted(ends, n))
+    sure = []
+    for scheme in (own, own + 1):
+        if scheme:
+            parts, empty = _parts(scheme, percent)
+            other = min(100 * n // percent, int(ends[scheme]))
+            sure.append(parts - empty - (n + other) * (100 - percent) // (100 + percent))
+    return max(1, min(sure))
+
+
 def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two different sets share at least one if their similarity is ``percent`` or more."""
+    """Hashes of which two different sets share ``sure_parts`` if their similarity is ``percent`` or more."""
     size, ends = len(shingles), _size_classes(percent)
     own = int(np.searchsorted(ends, size))
     found = []
@@ -72,14 +102,12 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
         # A pair is found in the class of its larger set.
         if scheme == 0 or scheme > own and 100 * size <= percent * int(ends[own]):
             continue
-        differing = 2 * int(ends[scheme]) * (100 - percent) // (100 + percent)
-        spare = 2 if differing >= 8 else 0
-        parts = differing + 1 + spare
+        parts, empty = _parts(scheme, percent)
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.add.reduceat(mix(shingles + np.uint64(1)), first)
         places = part[first]
-        if parts - len(first) > spare:  # empty parts may be all that a pair has in common
+        if parts - len(first) > empty:  # so many empty parts may be what a pair has in common
             sums = np.concatenate([sums, np.zeros(parts - len(first), np.uint64)])
             places = np.concatenate([places, np.setdiff1d(np.arange(parts, dtype=np.uint64), places)])
         found.append(mix(sums + mix(places + np.uint64(scheme << 40))))
@@ -87,7 +115,7 @@ def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, set_hash, parts`` per row; the hash is null for a text without words."""
+    """``doc_id, n_shingles, sure, set_hash, parts`` per row; the hash is null for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,29 +132,33 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 [
                     batch.column(0),
                     pa.array(sizes),
+                    pa.array([sure_parts(int(n), percent) for n in sizes], pa.int64()),
                     pa.array(sets.view(np.int64), mask=sizes == 0),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                names=["doc_id", "n_shingles", "set_hash", "parts"],
+                names=["doc_id", "n_shingles", "sure", "set_hash", "parts"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_hash long, parts array<long>")
+    return documents.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, sure long, set_hash long, parts array<long>")
 
 
 def _shared_parts(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
-    """``set_hash, part`` for the parts that different sets have in common."""
+    """``set_hash, n, sure, part, leader`` for the parts that different sets have in common."""
     known = BitFilter(buckets, "part")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = batch.column(1)
+            parts = batch.column(3)
             flat = parts.flatten().to_numpy(zero_copy_only=False)
             hit = known.may_hold(flat.view(np.uint64))
-            owner = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), parts.value_lengths().to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([pa.array(owner[hit]), pa.array(flat[hit])], names=["set_hash", "part"])
+            row = pa.array(np.repeat(np.arange(len(batch)), parts.value_lengths().to_numpy(zero_copy_only=False))[hit])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i).take(row) for i in range(3)), pa.array(flat[hit])], names=["set_hash", "n", "sure", "part"]
+            )
 
-    rows = sketches.where("set_hash IS NOT NULL").select("set_hash", "parts").mapInArrow(keep, "set_hash long, part long")
+    rows = sketches.where("set_hash IS NOT NULL").select("set_hash", F.col("n_shingles").alias("n"), "sure", "parts")
+    rows = rows.mapInArrow(keep, "set_hash long, n long, sure long, part long")
     return rows.distinct().join(buckets, "part")
 
 
@@ -253,22 +285,24 @@ def link_similar(
     buckets = parts.groupBy("part").agg(F.min("set_hash").alias("leader"), F.max("set_hash").alias("last"))
     buckets = materialize(buckets.where("leader < last").select("part", "leader"))
     shared = materialize(_shared_parts(sketches, buckets))
-    families = shared.groupBy("set_hash").agg(F.min("leader").alias("family"))
+    families = shared.groupBy("set_hash", "n", "sure").agg(F.min("leader").alias("family"), F.count("*").alias("parts"))
+    families = materialize(families.where("parts >= sure").drop("parts"))
     wanted = sketches.join(families, "set_hash").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
     sets = materialize(_stored_sets(documents, materialize(wanted), shingle_words))
 
-    stars = shared.where("set_hash <> leader").select(F.col("leader").alias("a"), F.col("set_hash").alias("b")).distinct()
+    stars = shared.where("set_hash <> leader").groupBy(F.col("leader").alias("a"), F.col("set_hash").alias("b"), "sure")
+    stars = stars.agg(F.count("*").alias("parts")).where("parts >= sure").select("a", "b")
     links = materialize(_direct_links(stars, sets, percent))
     joined = connected_components(links).withColumnRenamed("node", "set_hash")
     known = families.join(joined, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
-    known = materialize(known.join(sets.select("set_hash", "n"), "set_hash"))
+    known = materialize(known)
 
     placed = shared.select("part", "set_hash").join(known, "set_hash")
     unsettled = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    meeting = placed.join(unsettled.select("part"), "part").select("part", "set_hash", "component", "family")
+    meeting = placed.join(unsettled.select("part"), "part")
     asked = meeting.select("part", F.col("family").alias("asked")).distinct()
-    asking = meeting.select("part", "set_hash", "component").join(asked, "part").select("set_hash", "component", "asked").distinct()
-    asking = asking.join(known.select("set_hash", "n"), "set_hash")
+    asking = meeting.select("part", "set_hash", "component", "n", "sure").join(asked, "part").groupBy("set_hash", "component", "n", "sure", "asked")
+    asking = asking.agg(F.count("*").alias("parts")).where("parts >= sure").drop("sure", "parts")
     groups = materialize(_groups(known))
     contents = groups.groupBy(F.col("family").alias("asked"), "group_id").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")
