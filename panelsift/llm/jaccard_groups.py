@@ -297,21 +297,21 @@ def link_similar(
     known = families.join(joined, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
     known = materialize(known)
 
-    placed = shared.select("part", "set_hash").join(known, "set_hash")
+    groups = materialize(_groups(known))
+    placed = shared.select("part", "set_hash").join(groups, "set_hash")
     unsettled = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     meeting = placed.join(unsettled.select("part"), "part")
-    asked = meeting.select("part", F.col("family").alias("asked")).distinct()
+    asked = meeting.select("part", F.col("group_id").alias("asked")).distinct()
     asking = meeting.select("part", "set_hash", "component", "n", "sure").join(asked, "part").groupBy("set_hash", "component", "n", "sure", "asked")
     asking = asking.agg(F.count("*").alias("parts")).where("parts >= sure").drop("sure", "parts")
-    groups = materialize(_groups(known))
-    contents = groups.groupBy(F.col("family").alias("asked"), "group_id").agg(
+    contents = groups.groupBy(F.col("group_id").alias("asked")).agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")
     )
     queries = (
         asking.join(contents, "asked")
         .where("low <> component OR high <> component")
         .where((100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
-        .select("set_hash", "component", "group_id")
+        .select("set_hash", "component", F.col("asked").alias("group_id"))
     )
     queries = materialize(queries)
     turns = queries.groupBy("group_id").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("turns"))
