@@ -40,8 +40,8 @@ GROUP_SHINGLES = 1 << 19
 GROUP_QUERIES = 1024
 
 _CLASS_RATIO = 1.5
-#: From so many differing shingles on, there are parts to spare: similar sets share ``_SURE_PARTS`` even if some are empty.
-_MANY_DIFFERING, _SURE_PARTS, _EMPTY_PARTS = 8, 3, 2
+#: From so many differing shingles on there are parts to spare, one for so many; so similar sets share several.
+_MANY_DIFFERING = 8
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -65,53 +65,43 @@ def _size_classes(percent: int) -> np.ndarray:
     return np.array(ends)
 
 
-def _differing(size: int, percent: int) -> int:
-    """Most shingles that only one of two similar sets has, if both have at most ``size``."""
-    return 2 * size * (100 - percent) // (100 + percent)
+def _differing(total: int, percent: int) -> int:
+    """Most shingles that only one of two similar sets has, if both have ``total`` shingles together."""
+    return total * (100 - percent) // (100 + percent)
 
 
-def _parts(scheme: int, percent: int) -> tuple[int, int]:
-    """Number of parts in a size class, and how many empty ones a set may have without naming them."""
-    differing = _differing(int(_size_classes(percent)[scheme]), percent)
-    empty = _EMPTY_PARTS if differing >= _MANY_DIFFERING else 0
-    return differing + (_SURE_PARTS + empty if empty else 1), empty
+def _parts(scheme: int, percent: int) -> int:
+    """Number of parts in a size class, more than similar sets of that class can differ in."""
+    differing = _differing(2 * int(_size_classes(percent)[scheme]), percent)
+    return differing + 1 + (2 + differing // _MANY_DIFFERING if differing >= _MANY_DIFFERING else 0)
 
 
-def sure_parts(n: int, percent: int) -> int:
-    """Number of parts that a set of ``n`` shingles shares with every other set that is similar enough.
+def part_hashes(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of parts, and how many of them every different set of similarity ``percent`` or more has too.
 
-    Each part that is not shared takes one of the few shingles in which the sets may differ.
+    Each part that is not shared takes one of the few shingles in which two
+    similar sets may differ.  Empty parts are left out unless they may be all
+    that such sets have in common.
     """
-    ends = _size_classes(percent)
-    own = int(np.searchsorted(ends, n))
-    sure = []
-    for scheme in (own, own + 1):
-        if scheme:
-            parts, empty = _parts(scheme, percent)
-            other = min(100 * n // percent, int(ends[scheme]))
-            sure.append(parts - empty - (n + other) * (100 - percent) // (100 + percent))
-    return max(1, min(sure))
-
-
-def part_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two different sets share ``sure_parts`` if their similarity is ``percent`` or more."""
     size, ends = len(shingles), _size_classes(percent)
     own = int(np.searchsorted(ends, size))
-    found = []
+    found, sure = [np.zeros(0, np.uint64)], []
     for scheme in (own, own + 1):
         # A pair is found in the class of its larger set.
         if scheme == 0 or scheme > own and 100 * size <= percent * int(ends[own]):
             continue
-        parts, empty = _parts(scheme, percent)
+        parts = _parts(scheme, percent)
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.add.reduceat(mix(shingles + np.uint64(1)), first)
         places = part[first]
-        if parts - len(first) > empty:  # so many empty parts may be what a pair has in common
+        other = min(100 * size // percent, int(ends[scheme]))
+        sure.append(max(1, len(first) - _differing(size + other, percent)))
+        if len(first) <= _differing(size + other, percent):
             sums = np.concatenate([sums, np.zeros(parts - len(first), np.uint64)])
             places = np.concatenate([places, np.setdiff1d(np.arange(parts, dtype=np.uint64), places)])
         found.append(mix(sums + mix(places + np.uint64(scheme << 40))))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    return np.concatenate(found), min(sure, default=1)
 
 
 def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -119,20 +109,22 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, parts = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), []
+            sizes, sets, sure, parts = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), np.ones(len(batch), np.int64), []
             for run in hash_words(batch.column(1), fold_case=True):
                 for row, hashes in run.documents():
                     shingles = shingle_set(hashes, words)
                     sizes[row] = len(shingles)
                     sets[row] = mix(shingles).sum() if len(shingles) else 0
-                    parts.append(part_hashes(shingles, percent) if len(shingles) else shingles)
+                    if len(shingles):
+                        shingles, sure[row] = part_hashes(shingles, percent)
+                    parts.append(shingles)
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes),
-                    pa.array([sure_parts(int(n), percent) for n in sizes], pa.int64()),
+                    pa.array(sure),
                     pa.array(sets.view(np.int64), mask=sizes == 0),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
@@ -144,15 +136,21 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _shared_parts(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
-    """``set_hash, n, sure, part, leader`` for the parts that different sets have in common."""
-    known = BitFilter(buckets, "part")
+    """``set_hash, n, sure, part, leader`` for the parts that different sets have in common.
+
+    Most sets that share too few parts to be similar to any other are left out.
+    """
+    known = BitFilter(buckets, "part", marks=3)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = batch.column(3)
             flat = parts.flatten().to_numpy(zero_copy_only=False)
             hit = known.may_hold(flat.view(np.uint64))
-            row = pa.array(np.repeat(np.arange(len(batch)), parts.value_lengths().to_numpy(zero_copy_only=False))[hit])
+            row = np.repeat(np.arange(len(batch)), parts.value_lengths().to_numpy(zero_copy_only=False))
+            enough = np.bincount(row[hit], minlength=len(batch)) >= batch.column(2).to_numpy()
+            hit &= enough[row]
+            row = pa.array(row[hit])
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i).take(row) for i in range(3)), pa.array(flat[hit])], names=["set_hash", "n", "sure", "part"]
             )
@@ -283,8 +281,8 @@ def link_similar(
 
     parts = sketches.select("set_hash", F.explode("parts").alias("part"))
     buckets = parts.groupBy("part").agg(F.min("set_hash").alias("leader"), F.max("set_hash").alias("last"))
-    buckets = materialize(buckets.where("leader < last").select("part", "leader"))
-    shared = materialize(_shared_parts(sketches, buckets))
+    buckets = store(buckets.where("leader < last").select("part", "leader"), "buckets")
+    shared = store(_shared_parts(sketches, buckets), "shared-parts")
     families = shared.groupBy("set_hash", "n", "sure").agg(F.min("leader").alias("family"), F.count("*").alias("parts"))
     families = materialize(families.where("parts >= sure").drop("parts"))
     wanted = sketches.join(families, "set_hash").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
