@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 #: Excerpts per language, and characters per excerpt: the bound of the sample a dictionary is made of.
 EXCERPTS = 256
 EXCERPT_CHARS = 500
+#: Parts in which the excerpts of one language are ranked first, so that a common language does not wait for one task.
+_SHARES = 32
 #: Texts whose best and second-best sizes differ by less than this share are rejected.
 MIN_MARGIN = 0.002
 
@@ -65,6 +67,7 @@ def fit_dictionaries(
     """
     text, order = F.col(text_col), F.xxhash64(F.col(id_col))
     room = F.greatest(F.length(text) - excerpt_chars, F.lit(0)) + 1
+    in_share = Window.partitionBy("lang", "share").orderBy("order", "excerpt")
     by_hash = Window.partitionBy("lang").orderBy("order", "excerpt")
     rows = (
         documents.where(text.isNotNull() & F.col(lang_col).isNotNull())
@@ -72,7 +75,10 @@ def fit_dictionaries(
             F.col(lang_col).alias("lang"),
             order.alias("order"),
             F.substring(text, (F.pmod(order, room) + 1).cast("int"), F.lit(excerpt_chars)).alias("excerpt"),
+            (F.spark_partition_id() % _SHARES).alias("share"),
         )
+        .withColumn("place", F.row_number().over(in_share))
+        .where(F.col("place") <= excerpts)
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= excerpts)
         .orderBy("lang", "place")
