@@ -146,6 +146,18 @@ def test_text_scores(documents, texts):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_repeated_contexts_count_in_any_corpus(spark):
+    draw = random.Random(8)  # made-up words; the pair "left right" stays equally frequent while the rest grows
+    gains = []
+    for n in (200, 3000):
+        rows = [(i, " ".join(f"w{draw.randrange(5000)}" for _ in range(1000))) for i in range(n)]
+        rows += [(n + i, "left right") for i in range(5)] + [(-1, "left right")]
+        scored = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 0)
+        held_out = scored.where("doc_id = -1").first()
+        gains.append(held_out.score - held_out.base_score)
+    assert min(gains) > 5
+
+
 def test_top_products(spark):
     draw = np.random.default_rng(3)
     rows = [(i, np.floor(draw.normal(0, 60 * (1 + i % 5), 8)).tolist()) for i in range(300)]
