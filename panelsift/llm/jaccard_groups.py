@@ -22,7 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsift.llm.bit_filter import BitFilter
@@ -105,12 +105,12 @@ def part_hashes(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
 
 
 def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, sure, set_hash, parts`` per row; the hash is null for a text without words."""
+    """``doc_id, text_hash, n_shingles, sure, set_hash, parts`` per row; the set's hash is null for a text without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, sure, parts = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.uint64), np.ones(len(batch), np.int64), []
-            for run in hash_words(batch.column(1), fold_case=True):
+            for run in hash_words(batch.column(2), fold_case=True):
                 for row, hashes in run.documents():
                     shingles = shingle_set(hashes, words)
                     sizes[row] = len(shingles)
@@ -122,17 +122,17 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
             flat = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0),
+                    *batch.columns[:2],
                     pa.array(sizes),
                     pa.array(sure),
                     pa.array(sets.view(np.int64), mask=sizes == 0),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                names=["doc_id", "n_shingles", "sure", "set_hash", "parts"],
+                names=["doc_id", "text_hash", "n_shingles", "sure", "set_hash", "parts"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, sure long, set_hash long, parts array<long>")
+    return documents.mapInArrow(sketch, f"doc_id {kind}, text_hash long, n_shingles long, sure long, set_hash long, parts array<long>")
 
 
 def _shared_parts(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -161,27 +161,28 @@ def _shared_parts(sketches: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _stored_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``set_hash, n, shingles`` of the documents listed in ``wanted(doc_id, set_hash)``; shingles as 32-bit hashes."""
-    listed = BitFilter(wanted.select(F.xxhash64("doc_id").alias("key")), "key")
+    """``set_hash, n, shingles`` of the documents listed in ``wanted(doc_id, text_hash, set_hash)``; shingles as 32-bit hashes."""
+    listed = BitFilter(wanted.select(F.xxhash64("doc_id", "text_hash").alias("key")), "key")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hit = listed.may_hold(batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64))
+            hit = listed.may_hold(batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64))
             batch = batch.filter(pa.array(hit))
             sizes, packed = [], []
-            for run in hash_words(batch.column(2), fold_case=True):
+            for run in hash_words(batch.column(3), fold_case=True):
                 for _, hashes in run.documents():
                     shingles = shingle_set(hashes, words)
                     sizes.append(len(shingles))
                     packed.append((shingles >> np.uint64(32)).astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], names=["doc_id", "n", "shingles"]
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], names=["doc_id", "text_hash", "n", "shingles"]
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select("doc_id", F.xxhash64("doc_id").alias("key"), "text")
-    sets = rows.mapInArrow(read, f"doc_id {kind}, n long, shingles binary")
-    return join_null_safe(sets.where("n > 0"), wanted, "doc_id").select("set_hash", "n", "shingles")
+    rows = documents.select("doc_id", "text_hash", F.xxhash64("doc_id", "text_hash").alias("key"), "text")
+    sets = rows.mapInArrow(read, f"doc_id {kind}, text_hash long, n long, shingles binary")
+    found = join_null_safe(sets.where("n > 0"), wanted, ["doc_id", "text_hash"]).select("set_hash", "n", "shingles")
+    return found.dropDuplicates(["set_hash"])  # rows may be repeated
 
 
 def _linked(common: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
@@ -262,21 +263,19 @@ def _groups(families: DataFrame) -> DataFrame:
     )
 
 
-def link_similar(
-    documents: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    shingle_words: int = SHINGLE_WORDS,
-    percent: int = SIMILARITY_PERCENT,
-) -> DataFrame:
-    """Components of similar documents: ``doc_id, n_shingles, component_id``, a row per row.
+def _text_hash(text_col: str) -> Column:
+    return F.xxhash64(F.col(text_col).cast("string"))
 
-    A-Z count as a-z.  Two documents link if their distinct shingles have a
-    Jaccard similarity of at least ``percent``.  ``component_id`` is the
-    smallest id that links reach, the row's own included.  A text without
-    words, or null, has no shingle and links with nothing.
+
+def _components(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, first`` per row.
+
+    ``first`` has the ``doc_id`` and ``text_hash`` that stand for the row's
+    component, those with the smallest id; it is null if the row is alone.
+    Ids may be null or repeated, so only both together name a document.
     """
-    documents = documents.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+    text = F.col(f"`{text_col}`").cast("string").alias("text")
+    documents = documents.select(F.col(f"`{id_col}`").alias("doc_id"), _text_hash(f"`{text_col}`").alias("text_hash"), text)
     sketches = store(_sketches(documents, shingle_words, percent), "sketches")
 
     parts = sketches.select("set_hash", F.explode("parts").alias("part"))
@@ -285,7 +284,8 @@ def link_similar(
     shared = store(_shared_parts(sketches, buckets), "shared-parts")
     families = shared.groupBy("set_hash", "n", "sure").agg(F.min("leader").alias("family"), F.count("*").alias("parts"))
     families = materialize(families.where("parts >= sure").drop("parts"))
-    wanted = sketches.join(families, "set_hash").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
+    wanted = sketches.join(families, "set_hash").groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
+    wanted = wanted.select("set_hash", "one.*")
     sets = materialize(_stored_sets(documents, materialize(wanted), shingle_words))
 
     stars = shared.where("set_hash <> leader").groupBy(F.col("leader").alias("a"), F.col("set_hash").alias("b"), "sure")
@@ -321,12 +321,29 @@ def link_similar(
     )
     reached = connected_components(more.unionByName(joined.select(F.col("set_hash").alias("a"), F.col("component").alias("b"))))
 
-    rows = sketches.select("doc_id", "n_shingles", "set_hash").join(reached.withColumnRenamed("node", "set_hash"), "set_hash", "left")
+    rows = sketches.select("doc_id", "text_hash", "n_shingles", "set_hash").join(reached.withColumnRenamed("node", "set_hash"), "set_hash", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_hash"))
-    smallest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows"))
-    return rows.join(smallest.where("rows > 1").drop("rows"), "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    smallest = rows.where("component IS NOT NULL").groupBy("component").agg(smallest.alias("first"), F.count("*").alias("rows"))
+    return rows.join(smallest.where("rows > 1").drop("rows"), "component", "left").select("doc_id", "text_hash", "n_shingles", "first")
+
+
+def link_similar(
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+) -> DataFrame:
+    """Components of similar documents: ``doc_id, n_shingles, component_id``, a row per row.
+
+    A-Z count as a-z.  Two documents link if their distinct shingles have a
+    Jaccard similarity of at least ``percent``.  ``component_id`` is the
+    smallest id that links reach, the row's own included.  A text without
+    words, or null, has no shingle and links with nothing.
+    """
+    rows = _components(documents, id_col, text_col, shingle_words, percent)
+    return rows.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_similar(
@@ -336,7 +353,13 @@ def drop_similar(
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
 ) -> DataFrame:
-    """The rows, with unchanged columns, whose id is the smallest of its component."""
-    links = link_similar(documents, id_col, text_col, shingle_words, percent)
-    dropped = links.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return join_null_safe(whole_rows(documents, id_col), dropped, "doc_id", "left_anti").select("row.*")
+    """The rows, with unchanged columns, without those similar to a row that stays.
+
+    Of each component the text with the smallest id stays, in all rows that
+    repeat this id and text.
+    """
+    rows = _components(documents, id_col, text_col, shingle_words, percent).where("first IS NOT NULL")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    dropped = rows.where(~stays).select("doc_id", "text_hash").distinct()
+    whole = whole_rows(documents, id_col).withColumn("text_hash", _text_hash(f"row.`{text_col}`"))
+    return join_null_safe(whole, dropped, ["doc_id", "text_hash"], "left_anti").select("row.*")

@@ -88,6 +88,15 @@ def test_similar_documents(documents, texts, size, percent):
     assert {tuple(r) for r in found} == {(i, len(s), top(i)) for i, s in sets.items()} and len(found) == len(sets)
 
 
+def test_similar_rows_are_dropped_by_text_where_ids_are_null_or_repeated(spark):
+    draw = random.Random(4)  # made-up texts
+    a, b, c, d = (sentence(draw, "the and ing er th on", 100) for _ in range(4))
+    rows = [(1, a), (None, a + " more"), (None, b), (2, c), (3, d), (3, c + " more"), (None, None), (None, b + " more")]
+    kept = [tuple(r) for r in jaccard_groups.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert {r for r in kept if r[1] is None or not r[1].startswith(b)} == {(1, a), (2, c), (3, d), (None, None)}
+    assert len(kept) == 5 and sum(r[1] in (b, b + " more") for r in kept if r[1]) == 1
+
+
 def test_mix_comes_near_its_targets(documents):
     mixed = mixing.mix_sources(documents).collect()
     assert len(mixed) == documents.count() and sorted(mixed) == sorted(mixing.mix_sources(documents).collect())
