@@ -37,7 +37,9 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _PARTS = re.compile(r"[a-z]+")
 #: Elements whose content is no text of the page.
-_SILENT = frozenset("script style noscript template head title svg iframe object textarea select canvas".split())
+_SILENT = frozenset("script style noscript template title svg iframe object textarea select canvas".split())
+#: Their closing tags.  What stands before these, such as ``i<n`` in a script, need not be markup.
+_SILENT_ENDS = {name: re.compile(rf"</{name}(?![a-z0-9:-])[^>]*>", re.I | re.A) for name in _SILENT}
 #: Elements inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -72,7 +74,6 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
     linked = at = 0
-    silent = ""
 
     def flush() -> None:
         nonlocal linked
@@ -83,11 +84,7 @@ def page_blocks(page: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for tag in _TAG.finditer(page):
-        if silent:
-            if tag[2] and tag[1] and tag[2].lower() == silent:
-                silent, at = "", tag.end()
-            continue
+    while tag := _TAG.search(page, at):
         if tag.start() > at:
             pieces.append(page[at : tag.start()])
             if any(entry[0] == "a" for entry in stack):
@@ -108,7 +105,11 @@ def page_blocks(page: str) -> list[Block]:
                     del stack[depth:]
                     break
         elif name in _SILENT:
-            silent = "" if tag[3].endswith("/") else name
+            if not tag[3].endswith("/"):
+                end = _SILENT_ENDS[name].search(page, at)
+                at = end.end() if end else len(page)
+        elif name == "head":
+            continue  # its closing tag is optional, and all its elements are silent or void
         elif name not in _VOID and not tag[3].endswith("/"):
             if name not in _INLINE:  # a new block ends an open paragraph, with what is open inside it
                 for depth in range(len(stack) - 1, -1, -1):
@@ -117,8 +118,7 @@ def page_blocks(page: str) -> list[Block]:
                         break
             names = tuple(_PARTS.findall(" ".join(filter(None, (g for m in _NAMES.findall(tag[3]) for g in m))).lower())) if tag[3] else ()
             stack.append((name, names))
-    if not silent:
-        pieces.append(page[at:])
+    pieces.append(page[at:])
     flush()
     return blocks
 

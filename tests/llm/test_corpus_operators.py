@@ -207,6 +207,19 @@ def test_main_text_of_held_out_pages(spark):
     assert found[80] == found[81] == "" and sum(found[i] == expected[i] for i in range(50, 80)) >= 28
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><script>for(i=0;i<n;i++)a[i]=0;</script><p>Text</p><script>b()</script></body>",
+        "<body><SCRIPT>if (a<b) c = \"it's\"; <!-- </SCRIPT ><p>Text",
+        "<head><title>t</title><meta charset=utf-8><body><p>Text</p>",
+        "<head><title>t</title><style>p > a {}</style><p>Text</p>",
+    ],
+)
+def test_page_text_after_scripts_and_open_heads(page):
+    assert [block.text for block in html_text.page_blocks(page)] == ["Text"]
+
+
 def test_empty_tables(documents):
     empty = documents.limit(0)
     assert exact_dedup.find_copies(empty).count() == 0 and jaccard_groups.link_similar(empty).count() == 0
