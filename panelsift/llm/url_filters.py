@@ -18,7 +18,7 @@ from panelsift.session import materialize
 _CANONICAL = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 _HREF = r"(?is)\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)"
-_TARGET = r"(?is)\burl\s*=\s*[\"']?\s*([^\"'\s>;]+)"
+_TARGET = r"(?is)\burl\s*=\s*[\"']?\s*([^\"'\s>]+)"
 
 
 def url_host(url: Column) -> Column:
@@ -32,6 +32,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_address(url: Column) -> Column:
+    """Hash of all but scheme and fragment, null if ``url`` is null or has no ``://``."""
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.when(url.contains("://"), F.xxhash64(url_host(url), rest))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for canonical links and redirects in ``pages(url, html)``.
 
@@ -49,7 +55,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
         .when(target.startswith("/"), F.concat(own, target))
         .when(target.contains("://"), target)
     )
-    links = pages.where("url IS NOT NULL AND html IS NOT NULL").select("url", F.explode(targets).alias("target"))
+    links = pages.where("url LIKE '%://%' AND html IS NOT NULL").select("url", F.explode(targets).alias("target"))
+    links = links.withColumn("target", F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&"))
     return links.select("url", absolute.alias("target")).where("target <> ''")
 
 
@@ -79,19 +86,20 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     Without a fitting rule, ``rule`` is null and the verdict comes from the
     aliases that redirects and canonical links connect: ``block`` if a rule
-    blocks one of them and none allows one, else ``allow``.  Scheme, query and
-    fragment do not tell addresses apart.
+    blocks one of them and none allows one, else ``allow``.  Scheme and
+    fragment do not tell aliases apart, the query does.  A URL without ``://``
+    has no aliases.
     """
-    links = alias_links(pages)
-    ends = materialize(
-        links.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), url_host(F.col("target")).alias("to_host"), url_path(F.col("target")).alias("to_path")).distinct()
-    )
-    rows = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    targets = ends.select(F.col("to_host").alias("host"), F.col("to_path").alias("path"))
-    fits = materialize(fitting_rules(rows.select("host", "path").unionByName(targets).distinct(), rules))
-    address = F.xxhash64("host", "path")
-    members = connected_components(ends.select(address.alias("a"), F.xxhash64("to_host", "to_path").alias("b")))
-    known = fits.select(address.alias("node"), "verdict")
+
+    def parts(url: str) -> list[Column]:
+        return [url_address(F.col(url)).alias("address"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")]
+
+    links = materialize(alias_links(pages).distinct())
+    rows = pages.select("page_id", *parts("url"))
+    ends = links.select(*parts("url")).unionByName(links.select(*parts("target"))).distinct()
+    fits = materialize(fitting_rules(rows.select("host", "path").unionByName(ends.select("host", "path")).distinct(), rules))
+    members = connected_components(links.select(url_address(F.col("url")).alias("a"), url_address(F.col("target")).alias("b")))
+    known = ends.join(fits, ["host", "path"]).select(F.col("address").alias("node"), "verdict")
     decided = (
         members.join(known, "node")
         .groupBy("component")
@@ -101,7 +109,6 @@ def judge_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
     aliases = members.join(decided, "component").select(F.col("node").alias("address"), "shared")
     return (
         rows.join(fits, ["host", "path"], "left")
-        .withColumn("address", address)
         .join(aliases, "address", "left")
         .select("page_id", "host", "path", "rule", F.coalesce("verdict", "shared", F.lit("allow")).alias("verdict"))
     )

@@ -194,6 +194,19 @@ def test_url_rules_reach_aliases(spark):
     assert allowed.where("page_id = 1").first().verdict == "allow"
 
 
+def alias_verdicts(spark, rows):
+    rules = spark.createDataFrame([("bad.net", "/", "block")], "host string, path string, verdict string")
+    found = url_filters.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules)
+    return {r.page_id: r.verdict for r in found.collect()}
+
+
+def test_url_aliases_differ_by_query_and_need_an_address(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    rows = [(1, "no address", canonical("https://bad.net/")), (2, "other", canonical("https://good.org/")), (3, "https://good.org/", ""), (4, None, "")]
+    rows += [(5, "https://a.org/view?id=1&x=2", ""), (6, "https://a.org/view?id=2", ""), (7, "https://bad.net/7", canonical("http://A.org/view?id=1&amp;x=2#top"))]
+    assert alias_verdicts(spark, rows) == {1: "allow", 2: "allow", 3: "allow", 4: "allow", 5: "block", 6: "allow", 7: "block"}
+
+
 def test_main_text_of_held_out_pages(spark):
     draw, rows, expected = random.Random(9), [], {}
     for i in range(80):  # made-up pages
