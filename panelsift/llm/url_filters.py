@@ -38,11 +38,27 @@ def url_address(url: Column) -> Column:
     return F.when(url.contains("://"), F.xxhash64(url_host(url), rest))
 
 
+def _without_dots(url: Column) -> Column:
+    """The URL with ``.`` and ``..`` in its path resolved."""
+    path = url_path(url)
+    steps = F.split(F.when(path.rlike(r"/\.\.?$"), F.concat(path, F.lit("/"))).otherwise(path), "/")
+    kept = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda kept, step: F.when(step == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+        .when(step == ".", kept)
+        .otherwise(F.concat(kept, F.array(step))),
+    )
+    start = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    rest = F.regexp_extract(url, r"(?s)^[^?#]*(.*)$", 1)
+    return F.when(path.contains("/."), F.concat(start, F.array_join(kept, "/"), rest)).otherwise(url)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for canonical links and redirects in ``pages(url, html)``.
 
-    Targets are absolute, or start with a slash and then belong to the page's
-    host; others are left out.
+    Relative targets are resolved against the page's URL.  Those with a scheme
+    but no ``://``, such as ``mailto:``, are left out.
     """
     targets = F.array(
         F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), _HREF, 1),
@@ -53,11 +69,14 @@ def alias_links(pages: DataFrame) -> DataFrame:
     absolute = (
         F.when(target.startswith("//"), F.concat(F.regexp_extract("url", r"(?s)^(.*?:)//", 1), target))
         .when(target.startswith("/"), F.concat(own, target))
-        .when(target.contains("://"), target)
+        .when(target.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), F.when(target.rlike("^[^:]*://"), target))
+        .when(target.startswith("?"), F.concat(own, url_path(F.col("url")), target))
+        .when(target.startswith("#"), F.col("url"))
+        .when(target != "", F.concat(own, F.regexp_extract(url_path(F.col("url")), "(?s)^(.*)/", 1), F.lit("/"), target))
     )
     links = pages.where("url LIKE '%://%' AND html IS NOT NULL").select("url", F.explode(targets).alias("target"))
     links = links.withColumn("target", F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&"))
-    return links.select("url", absolute.alias("target")).where("target <> ''")
+    return links.select("url", absolute.alias("target")).where("target <> ''").select("url", _without_dots(F.col("target")).alias("target"))
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:

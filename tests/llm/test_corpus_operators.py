@@ -207,6 +207,17 @@ def test_url_aliases_differ_by_query_and_need_an_address(spark):
     assert alias_verdicts(spark, rows) == {1: "allow", 2: "allow", 3: "allow", 4: "allow", 5: "block", 6: "allow", 7: "block"}
 
 
+def test_relative_redirects_reach_blocked_pages(spark):
+    targets = {"de/new.html": "/a/de/new.html", "../x": "/x", "./y?u=http://z.org": "/a/y?u=http://z.org", "?q=1": "/a/b?q=1", "/r": "/r", "mailto:x": None}
+    rows = [(i, f"https://h{i}.org/a/b", f'<meta http-equiv="refresh" content="0; url={target}">') for i, target in enumerate(targets)]
+    rows.append((9, "https://h9.org", '<meta http-equiv="refresh" content="0;url=new">'))
+    links = url_filters.alias_links(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    expected = {(f"https://h{i}.org/a/b", f"https://h{i}.org{to}") for i, to in enumerate(targets.values()) if to}
+    assert {tuple(r) for r in links} == expected | {("https://h9.org", "https://h9.org/new")}
+    rows = [(1, "https://a.org/", '<meta http-equiv="refresh" content="0; url=de/new.html">'), (2, "https://bad.net/2", '<link rel="canonical" href="https://a.org/de/new.html">')]
+    assert alias_verdicts(spark, rows) == {1: "block", 2: "block"}
+
+
 def test_main_text_of_held_out_pages(spark):
     draw, rows, expected = random.Random(9), [], {}
     for i in range(80):  # made-up pages
