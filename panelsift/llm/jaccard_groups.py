@@ -39,6 +39,7 @@ GROUP_SHINGLES = 1 << 19
 #: Documents held against a group in one task.
 GROUP_QUERIES = 1024
 
+#: Least ratio of the size classes; it is larger where similar sets may differ more in size.
 _CLASS_RATIO = 1.5
 #: From so many differing shingles on there are parts to spare, one for so many; so similar sets share several.
 _MANY_DIFFERING = 8
@@ -61,7 +62,7 @@ def _size_classes(percent: int) -> np.ndarray:
     """Upper ends of the size classes; in the first, only equal sets are similar enough."""
     ends = [(100 + percent - 1) // (2 * (100 - percent))] if percent < 100 else [1 << 40]
     while ends[-1] < 1 << 40:
-        ends.append(math.ceil(ends[-1] * _CLASS_RATIO) + 1)
+        ends.append(math.ceil(ends[-1] * max(_CLASS_RATIO, 100 / percent)) + 1)
     return np.array(ends)
 
 

@@ -97,6 +97,12 @@ def test_similar_rows_are_dropped_by_text_where_ids_are_null_or_repeated(spark):
     assert len(kept) == 5 and sum(r[1] in (b, b + " more") for r in kept if r[1]) == 1
 
 
+def test_similar_sets_of_very_different_size(spark):
+    words = [f"w{i}" for i in range(174)]  # 90 of 170 shingles
+    rows = spark.createDataFrame([(1, " ".join(words[:94])), (2, " ".join(words))], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_groups.link_similar(rows, percent=50).collect()} == {1}
+
+
 def test_mix_comes_near_its_targets(documents):
     mixed = mixing.mix_sources(documents).collect()
     assert len(mixed) == documents.count() and sorted(mixed) == sorted(mixing.mix_sources(documents).collect())
