@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsift.llm import exact_dedup, html_text, jaccard_groups, language_id, mixing, packing, repeats, suffix_tree, url_filters, vector_search
+from panelsift.llm import exact_dedup, html_text, jaccard_groups, language_id, licenses, mixing, packing, repeats, suffix_tree, url_filters, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,25 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = suffix_tree.score_texts(_table(spark, folder, "documents"), _fold(5) != 1)
     columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), *columns)
+
+
+#: Notice phrases that are counted by themselves, with their labels.
+BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and expressions of every document; the places of three common phrases are counted."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"), BASE_PHRASES)
+    base = F.filter("licenses.notices", lambda notice: notice.phrase.isin(*BASE_PHRASES))
+    rows = found.select("doc_id", "licenses", base.alias("base"))
+    return rows.select(
+        "doc_id",
+        "licenses.n_words",
+        F.aggregate("base.n", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_base"),
+        F.array_min("base.first").alias("first_word"),
+        F.array_max("base.last").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("licenses.labels", ",").alias("labels"),
+        F.col("licenses.strictness").alias("score"),
+        F.array_join("licenses.expressions", "; ").alias("expressions"),
+    )
