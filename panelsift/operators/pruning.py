@@ -1,4 +1,4 @@
-"""Randomised pruning of the conflict graph, many trials at once.
+"""Randomised pruning of the conflict graph, hundreds of trials in one pass.
 
 Each *run* is ``(panel_id, threshold, trial)``.  Starting from the valid edges,
 every round each slot with alive edges nominates its alive edge of lowest dg
@@ -9,15 +9,18 @@ own, so finished trials are never over-pruned.
 
 Scale design
 ------------
-The edge table is never multiplied by the number of trials.  The only state is
-the set of *dead* primers of each run, which is small, and it is checkpointed
-every round.  A slot's nomination is searched band by band over the slot's
-distinct dg levels (lowest first): a band with an alive edge settles the slot
-exactly, since all lower levels are dead, and only unsettled slots go on to the
-next, wider band.  Survivor counts use the degree bound "an alive primer whose
-degree exceeds the run's dead count keeps a partner", so only low-degree
-primers need an exact check.  Windows and joins are keyed by run and slot, so
-one large panel spreads over many tasks.
+Runs are bits.  A primer carries one mask that says in which runs it is alive,
+in 64-bit words, so an edge is alive where the masks of its two ends agree and
+one pass over the edges advances all trials at once.  Within a slot, a running
+OR over its dg levels leaves each run's bit only at the lowest level where the
+slot has an alive edge.  Rows per run appear only after that, for the nominated
+edges.
+
+A slot's lowest alive edge nearly always lies within its first ``NEAR_LEVELS``
+levels, which are stored by themselves; the other edges are read only for slots
+that found nothing there.  Joins and windows are keyed by primer and slot, so one
+large panel spreads over many tasks.  The masks are small beside the edges and
+are stored every round; Spark broadcasts them if their files are small enough.
 
 Random choices hash ``seed|panel_id|trial|round|purpose|name_a|name_b`` with the
 first 32 bits of MD5, so results repeat for a seed and ignore partitioning.
@@ -25,33 +28,22 @@ first 32 bits of MD5, so results repeat for a seed and ignore partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelsift.functions.keys import END_A, END_B, KEY, PRIMER, end_name, hash32
-from panelsift.session import materialize
+from panelsift.functions.keys import hash32
+from panelsift.session import store
 
 RUN = ["panel_id", "threshold", "trial"]
-SLOT_COLS = ["target", "direction"]
-BAND_GROWTH = 8
+#: Lowest dg levels of each slot that every round reads.
+NEAR_LEVELS = 64
 
-
-def geometric_bands(max_level: int, growth: int = BAND_GROWTH) -> tuple[int, ...]:
-    """Upper dg levels of the search bands: 1, 8, 64, ... below ``max_level``.
-
-    Each band is ``growth`` times wider than the one before, so a slot whose
-    first alive edge sits at level k costs O(k) candidate rows, never the whole
-    slot.
-    """
-    bounds = []
-    hi = 1
-    while hi < max_level:
-        bounds.append(hi)
-        hi *= growth
-    return tuple(bounds)
+_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -68,282 +60,258 @@ class PruneRule:
     drop: str = "coin"
     violating_only: bool = False
 
+    def __post_init__(self) -> None:
+        if self.drop not in ("coin", "rank"):
+            raise ValueError(f"unknown drop rule {self.drop!r}")
 
-def prepare_edges(valid_edges: DataFrame) -> DataFrame:
-    """Valid edges with packed names and the dg level of each edge within its slot (materialised)."""
-    lvl = F.dense_rank().over(Window.partitionBy("panel_id", "target_a", "direction_a").orderBy("dg"))
-    return materialize(
-        valid_edges.select(
-            "panel_id", *END_A, *END_B, "dg",
-            end_name("a").alias("name_a"), end_name("b").alias("name_b"),
-        ).withColumn("lvl", lvl)
-    )
 
+def pack_primer(suffix: str = "") -> Column:
+    """A primer's key as one BIGINT: target, then a bit for RIGHT, then 31 bits of rank."""
+    target, right, rank = F.col(f"target{suffix}"), F.col(f"direction{suffix}") == "RIGHT", F.col(f"pair_rank{suffix}")
+    return F.shiftleft(target.cast("long"), 32) + F.shiftleft(right.cast("long"), 31) + rank
 
-def primer_degrees(edges: DataFrame) -> DataFrame:
-    """Every end of the edges with its degree."""
-    return edges.groupBy("panel_id", *END_A).agg(F.count("*").alias("deg")).select(
-        "panel_id", *[F.col(f"{c}_a").alias(c) for c in KEY], "deg"
-    )
 
+def unpack_primer(packed: str, prefix: str = "", suffix: str = "") -> list[Column]:
+    """The key columns ``target, direction, pair_rank`` of a packed primer."""
+    key = F.col(packed)
+    return [
+        F.shiftright(key, 32).cast("int").alias(f"{prefix}target{suffix}"),
+        F.when(F.getbit(key, F.lit(31)) == 1, "RIGHT").otherwise("LEFT").alias(f"{prefix}direction{suffix}"),
+        key.bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias(f"{prefix}pair_rank{suffix}"),
+    ]
 
-def runs_for(panels: DataFrame, trials: Sequence[int], thresholds: Sequence[float]) -> DataFrame:
-    """All runs of the given panels: each panel with every threshold and trial (no join)."""
-    return panels.select(
-        "panel_id",
-        F.explode(F.array(*[F.lit(float(t)).cast("decimal(9,4)") for t in thresholds])).alias("threshold"),
-    ).select("panel_id", "threshold", F.explode(F.array(*[F.lit(int(t)) for t in trials])).alias("trial"))
 
+def _slot_of(packed: str) -> Column:
+    return F.shiftright(packed, 31)
 
-def _run_hash(rule: PruneRule, round_no: int, purpose: str) -> F.Column:
-    return hash32(
-        F.lit(str(rule.seed)), F.col("panel_id").cast("string"), F.col("trial").cast("string"),
-        F.lit(str(round_no)), F.lit(purpose), F.col("name_a"), F.col("name_b"),
-    )
 
+def _name_of(packed: str) -> Column:
+    return F.concat_ws("|", *unpack_primer(packed))
+
+
+class _Runs:
+    """The bits of all runs of a search: which threshold and trial each stands for."""
+
+    def __init__(self, trials: Sequence[int], thresholds: Sequence[float]):
+        self.trials, self.thresholds = trials, thresholds
+        self.all = [(threshold, trial) for threshold in thresholds for trial in trials]
+        self.words = range(-(-len(self.all) // _WORD))
+
+    def mask(self, word: int, threshold: float | None = None) -> Column:
+        """Word with the bits of all runs, or of those with one threshold."""
+        bits = sum(1 << bit for bit, run in enumerate(self.all[word * _WORD : (word + 1) * _WORD]) if threshold in (None, run[0]))
+        return F.lit(bits - (1 << _WORD) if bits >> (_WORD - 1) else bits).cast("long")
+
+    def above(self, word: int, dg: Column) -> Column:
+        """Word with the bits of the runs whose threshold is above ``dg``."""
+        thresholds = sorted({threshold for threshold, _ in self.all})
+        masks = [F.when(dg < F.lit(t).cast("decimal(9,4)"), self.mask(word, t)).otherwise(F.lit(0).cast("long")) for t in thresholds]
+        return reduce(Column.bitwiseOR, masks)
+
+    def columns(self, name: str) -> list[str]:
+        return [f"{name}{word}" for word in self.words]
+
+    def place(self) -> Column:
+        """Number of the bit of a row's ``threshold`` and ``trial``."""
+        thresholds = F.array(*(F.lit(float(t)).cast("decimal(9,4)") for t in self.thresholds))
+        trials = F.array(*(F.lit(int(t)) for t in self.trials))
+        return (F.array_position(thresholds, F.col("threshold")) - 1) * len(self.trials) + F.array_position(trials, F.col("trial")) - 1
+
+    def some(self, name: str) -> Column:
+        """Whether any bit is set in the words of ``name``."""
+        return reduce(or_, (F.col(column) != 0 for column in self.columns(name)))
 
-def _dead_as(dead: DataFrame, suffix: str) -> DataFrame:
-    return dead.select(*RUN, *[F.col(c).alias(f"{c}_{suffix}") for c in KEY])
+    def per_run(self, rows: DataFrame, name: str, *keep: str) -> DataFrame:
+        """One row per set bit of the words of ``name``: ``keep``, ``run``, ``threshold`` and ``trial``."""
+        words = F.array(*(F.struct(F.lit(w * _WORD).alias("first"), F.col(c).alias("bits")) for w, c in zip(self.words, self.columns(name))))
+        held = rows.select(*keep, F.explode(words).alias("word")).where("word.bits <> 0").select(*keep, "word.first", "word.bits")
+        places = F.filter(F.array(*map(F.lit, range(_WORD))), lambda bit: F.getbit("bits", bit) == 1)
+        runs = held.select(*keep, "first", F.explode(places).alias("bit")).select(*keep, (F.col("first") + F.col("bit")).alias("run"))
+        thresholds = F.array(*(F.lit(float(threshold)).cast("decimal(9,4)") for threshold, _ in self.all))
+        trials = F.array(*(F.lit(int(trial)) for _, trial in self.all))
+        return runs.withColumns({"threshold": F.get(thresholds, "run"), "trial": F.get(trials, "run")})
 
+    def as_words(self, name: str) -> list[Column]:
+        """Aggregates that set the bit of each row's ``run`` in the words of ``name``."""
+        bit = F.expr("shiftleft(1L, run % 64)")
+        return [F.coalesce(F.bit_or(F.when(F.floor(F.col("run") / _WORD) == w, bit)), F.lit(0)).alias(c) for w, c in zip(self.words, self.columns(name))]
 
-def nominate(
-    slot_runs: DataFrame,
-    edges: DataFrame,
-    dead: DataFrame,
-    rule: PruneRule,
-    round_no: int,
-    bands: Sequence[int] = (1,),
-    held: list | None = None,
-) -> DataFrame:
-    """Each open (run, slot)'s alive edge of lowest dg, searched band by band over dg levels.
 
-    ``slot_runs`` holds ``RUN`` plus ``target_a, direction_a``.  Returns one row
-    per (run, slot) with alive edges: the edge's ends, dg and names.  Band
-    results are checkpointed; the open-slot tables between bands are persisted
-    and appended to ``held`` so the caller can release them after the round.
-    The search stops at the first band that leaves no slot open.
+def prepare_edges(valid_edges: DataFrame) -> DataFrame:
+    """Valid edges with packed ends ``a`` and ``b``, the slot of ``a`` and the level of their dg in it, stored.
+
+    Targets and ranks must not be negative.
     """
-    held = [] if held is None else held
-    pick = _run_hash(rule, round_no, "pick")
-    dead_a = _dead_as(dead, "a")
-    dead_b = _dead_as(dead, "b")
-    slot_key = [*RUN, "target_a", "direction_a"]
-    bounds = list(bands) + [None]
-    lo = 1
-    settled = []
-    open_slots = slot_runs.select(*slot_key)
-    for i, hi in enumerate(bounds):
-        band = edges.filter(F.col("lvl") >= lo) if hi is None else edges.filter(F.col("lvl").between(lo, hi))
-        cand = (
-            open_slots.join(band, ["panel_id", "target_a", "direction_a"])
-            .join(dead_a, [*RUN, *END_A], "left_anti")
-            .join(dead_b, [*RUN, *END_B], "left_anti")
-        )
-        best = cand.groupBy(*slot_key).agg(
-            F.min(
-                F.struct(
-                    F.col("dg"), pick.alias("pick"), F.col("name_a"), F.col("name_b"),
-                    F.col("pair_rank_a"), *[F.col(c) for c in END_B],
-                )
-            ).alias("w")
-        ).select(
-            *slot_key, "w.pair_rank_a", "w.target_b", "w.direction_b", "w.pair_rank_b",
-            "w.dg", "w.name_a", "w.name_b",
-        )
-        # The next band's open slots refer to this band's result; a checkpoint
-        # keeps that chain linear instead of doubling the plan with each band.
-        best = materialize(best)
-        settled.append(best)
-        if hi is None:
-            break
-        open_slots = open_slots.join(best.select(*slot_key), slot_key, "left_anti").persist()
-        held.append(open_slots)
-        if open_slots.isEmpty():
-            break
-        lo = hi + 1
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def drops_from(noms: DataFrame, rule: PruneRule, round_no: int) -> DataFrame:
-    """The primer each nomination drops: its key columns as target, direction, pair_rank."""
-    coin_a = (_run_hash(rule, round_no, "coin") % 2) == 0
+    packed = valid_edges.select("panel_id", pack_primer("_a").alias("a"), pack_primer("_b").alias("b"), "dg")
+    level = F.dense_rank().over(Window.partitionBy("panel_id", "slot").orderBy("dg"))
+    levels = packed.withColumn("slot", _slot_of("a")).withColumn("level", level)
+    return store(levels.withColumn("near", F.col("level") <= NEAR_LEVELS), "pruning-edges", "near")
+
+
+def _alive(edges: DataFrame, masks: DataFrame, runs: _Runs, name: str) -> DataFrame:
+    """Edges with the words ``e``: the runs in which both ends have their bit in the words of ``name``."""
+    ends = masks.where(runs.some(name))
+    for end in ("a", "b"):
+        words = [F.col(mask).alias(column) for mask, column in zip(runs.columns(name), runs.columns(end))]
+        edges = edges.join(ends.select("panel_id", F.col("primer").alias(end), *words), ["panel_id", end])
+    both = {e: F.col(a).bitwiseAND(F.col(b)) for e, a, b in zip(runs.columns("e"), runs.columns("a"), runs.columns("b"))}
+    return edges.withColumns(both).drop(*runs.columns("a"), *runs.columns("b")).where(runs.some("e"))
+
+
+def _lowest(alive: DataFrame, runs: _Runs) -> DataFrame:
+    """Edges whose dg is the lowest alive one of their slot in some runs, with these runs in the words ``e``."""
+    lower = Window.partitionBy("panel_id", "slot").orderBy("level").rangeBetween(Window.unboundedPreceding, -1)
+    first = {e: F.col(e).bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(e).over(lower), F.lit(0)))) for e in runs.columns("e")}
+    return alive.select("panel_id", "slot", "a", "b", "dg", *(column.alias(e) for e, column in first.items())).where(runs.some("e"))
+
+
+def _nominees(edges: DataFrame, masks: DataFrame, runs: _Runs) -> tuple[DataFrame, DataFrame | None]:
+    """Every slot's lowest alive edges per run, and the slots left without any, with their runs in the words ``s``."""
+    found = store(_lowest(_alive(edges.where("near"), masks, runs, "v"), runs), "nominees")
+    slot = ["panel_id", "slot"]
+
+    def unsettled(found: DataFrame) -> DataFrame:
+        open_runs = masks.groupBy("panel_id", _slot_of("primer").alias("slot")).agg(*(F.bit_or(v).alias(s) for v, s in zip(runs.columns("v"), runs.columns("s"))))
+        settled = found.groupBy(*slot).agg(*(F.bit_or(e).alias(e) for e in runs.columns("e")))
+        left = {s: F.col(s).bitwiseAND(F.bitwise_not(F.coalesce(e, F.lit(0)))) for s, e in zip(runs.columns("s"), runs.columns("e"))}
+        return open_runs.join(settled, slot, "left").withColumns(left).select(*slot, *runs.columns("s")).where(runs.some("s"))
+
+    far = store(unsettled(found), "unsettled-slots")
+    if far.isEmpty():
+        return found, None
+    rest = _alive(edges.where("NOT near").join(far, slot), masks, runs, "v")
+    rest = rest.withColumns({e: F.col(e).bitwiseAND(F.col(s)) for e, s in zip(runs.columns("e"), runs.columns("s"))})
+    found = store(found.unionByName(_lowest(rest.where(runs.some("e")), runs)), "nominees")
+    return found, unsettled(found)
+
+
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows over all shuffle partitions: each may become a row per run, so their size in bytes says little."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def _drops(found: DataFrame, runs: _Runs, rule: PruneRule, round_no: int) -> DataFrame:
+    """Per slot and run the nominated edge with its ends ``a`` and ``b``, its dg and the packed primer it drops."""
+    tied = F.count("*").over(Window.partitionBy("panel_id", "slot", "dg")) > 1
+    named = _spread(found, "panel_id", "slot").withColumns({"name_a": _name_of("a"), "name_b": _name_of("b"), "tied": tied})
+    rows = runs.per_run(named, "e", "panel_id", "slot", "a", "b", "dg", "name_a", "name_b", "tied")
+
+    def draw(purpose: str) -> Column:
+        parts = [F.lit(str(rule.seed)), F.col("panel_id").cast("string"), F.col("trial").cast("string"), F.lit(str(round_no)), F.lit(purpose)]
+        return hash32(*parts, F.col("name_a"), F.col("name_b"))
+
+    best = F.min(F.struct(F.when(F.col("tied"), draw("pick")).alias("pick"), "name_a", "name_b", "a", "b", "dg")).alias("best")
+    chosen = rows.groupBy("panel_id", "slot", "run", "trial").agg(best).select("panel_id", "run", "trial", "best.*")
+    drop_a = draw("coin") % 2 == 0
     if rule.drop == "rank":
-        take_a = F.when(F.col("pair_rank_a") > F.col("pair_rank_b"), F.lit(True)).when(
-            F.col("pair_rank_b") > F.col("pair_rank_a"), F.lit(False)
-        ).otherwise(coin_a)
-    elif rule.drop == "coin":
-        take_a = coin_a
-    else:
-        raise ValueError(f"unknown drop rule {rule.drop!r}")
-    return noms.withColumn("_take_a", take_a).select(
-        "*",
-        *[F.when(F.col("_take_a"), F.col(f"{c}_a")).otherwise(F.col(f"{c}_b")).alias(f"drop_{c}") for c in KEY],
-    ).drop("_take_a")
+        rank_a, rank_b = (F.col(end).bitwiseAND(F.lit((1 << 31) - 1)) for end in ("a", "b"))
+        drop_a = F.when(rank_a == rank_b, drop_a).otherwise(rank_a > rank_b)
+    return chosen.select("panel_id", "run", "a", "b", "dg", F.when(drop_a, F.col("a")).otherwise(F.col("b")).alias("primer"))
+
+
+def _going(found: DataFrame, runs: _Runs) -> DataFrame:
+    """Per panel the runs that have an alive edge below their threshold, in the words ``g``."""
+    below = [F.bit_or(F.col(e).bitwiseAND(runs.above(w, F.col("dg")))).alias(g) for w, e, g in zip(runs.words, runs.columns("e"), runs.columns("g"))]
+    return found.groupBy("panel_id").agg(*below).where(runs.some("g"))
+
+
+def _allowed(found: DataFrame, going: DataFrame, runs: _Runs, rule: PruneRule) -> DataFrame:
+    """The nominated edges of the runs that go on, and of these only violating ones if the rule says so."""
+    kept = found.join(going, "panel_id")
+    for w, e, g in zip(runs.words, runs.columns("e"), runs.columns("g")):
+        word = F.col(e).bitwiseAND(F.col(g))
+        kept = kept.withColumn(e, word.bitwiseAND(runs.above(w, F.col("dg"))) if rule.violating_only else word)
+    return kept.where(runs.some("e"))
+
+
+def _start(edges: DataFrame, runs: _Runs) -> DataFrame:
+    """Masks of all primers before the first round: alive (``m``) and taking part (``v``) in every run."""
+    words = [runs.mask(w).alias(f"{name}{w}") for name in ("m", "v") for w in runs.words]
+    return edges.select("panel_id", F.col("a").alias("primer")).distinct().select("panel_id", "primer", *words)
 
 
 @dataclass
 class PruneResult:
-    """The outcome of a pruning search.
-
-    ``edges``: prepared valid edges; ``primers``: every end with its degree;
-    ``runs``: ``RUN`` plus ``rounds`` (rounds in which primers were dropped);
-    ``dead``: ``RUN`` plus the primer key of every dropped primer.
-    """
+    """The outcome of a pruning search: prepared edges, the final masks of all primers and the rounds' open runs."""
 
     edges: DataFrame
-    primers: DataFrame
-    runs: DataFrame
-    dead: DataFrame
-
-    def non_survivors(self) -> DataFrame:
-        """Per run: dropped primers plus alive primers left without an alive partner."""
-        dead_count = self.dead.groupBy(*RUN).agg(F.count("*").alias("n_dead"))
-        low = (
-            self.runs.select(*RUN)
-            .join(dead_count, RUN, "left")
-            .join(self.primers, "panel_id")
-            .filter(F.col("deg") <= F.coalesce("n_dead", F.lit(0)))
-            .select(*RUN, *KEY)
-            .join(self.dead.select(*RUN, *KEY), [*RUN, *KEY], "left_anti")
-        )
-        low_edges = low.select(*RUN, *[F.col(c).alias(f"{c}_a") for c in KEY]).join(
-            self.edges.select("panel_id", *END_A, *END_B), ["panel_id", *END_A]
-        )
-        with_partner = low_edges.join(_dead_as(self.dead, "b"), [*RUN, *END_B], "left_anti").select(
-            *RUN, *[F.col(f"{c}_a").alias(c) for c in KEY]
-        )
-        isolated = low.join(with_partner, [*RUN, *KEY], "left_anti")
-        return self.dead.select(*RUN, *KEY).unionByName(isolated)
+    masks: DataFrame
+    rounds: list[DataFrame]
+    bits: _Runs
+
+    @property
+    def runs(self) -> DataFrame:
+        """All runs of all panels."""
+        every = self.masks.select("panel_id").distinct().select("panel_id", *(self.bits.mask(w).alias(f"g{w}") for w in self.bits.words))
+        return self.bits.per_run(every, "g", "panel_id")
+
+    @property
+    def connected(self) -> DataFrame:
+        """Per primer the runs that it survives with a partner, in the words ``c``."""
+        if not hasattr(self, "_connected"):
+            near = _alive(self.edges, self.masks, self.bits, "m").groupBy("panel_id", F.col("a").alias("primer"))
+            self._connected = store(near.agg(*(F.bit_or(e).alias(c) for e, c in zip(self.bits.columns("e"), self.bits.columns("c")))), "survivors")
+        return self._connected
 
     def coverage(self) -> DataFrame:
-        """Per run: surviving primers, covered slots and rounds."""
-        gone = self.non_survivors()
-        panel_tot = self.primers.groupBy("panel_id").agg(
-            F.count("*").alias("n_all"), F.count_distinct(*SLOT_COLS).alias("n_slots_all")
-        )
-        slot_size = self.primers.groupBy("panel_id", *SLOT_COLS).agg(F.count("*").alias("size"))
-        gone_per_slot = gone.groupBy(*RUN, *SLOT_COLS).agg(F.count("*").alias("n_gone"))
-        emptied = (
-            gone_per_slot.join(slot_size, ["panel_id", *SLOT_COLS])
-            .filter(F.col("n_gone") >= F.col("size"))
-            .groupBy(*RUN)
-            .agg(F.count("*").alias("n_emptied"))
-        )
-        n_gone = gone.groupBy(*RUN).agg(F.count("*").alias("n_gone"))
-        return (
-            self.runs.join(panel_tot, "panel_id")
-            .join(n_gone, RUN, "left")
-            .join(emptied, RUN, "left")
-            .select(
-                *RUN,
-                (F.col("n_all") - F.coalesce("n_gone", F.lit(0))).cast("bigint").alias("n_primers"),
-                (F.col("n_slots_all") - F.coalesce("n_emptied", F.lit(0))).cast("bigint").alias("n_slots"),
-                F.col("rounds").cast("int").alias("rounds"),
-            )
-        )
+        """Per run: surviving primers, covered slots and the rounds in which primers were dropped."""
+        bits, words = self.bits, self.bits.columns("c")
+        connected = _spread(self.connected, "panel_id", "primer")
+        primers = bits.per_run(connected, "c", "panel_id").groupBy("panel_id", "run").agg(F.count("*").alias("n_primers"))
+        slots = self.connected.groupBy("panel_id", _slot_of("primer").alias("slot")).agg(*(F.bit_or(c).alias(c) for c in words))
+        slots = bits.per_run(slots, "c", "panel_id").groupBy("panel_id", "run").agg(F.count("*").alias("n_slots"))
+        lasting = reduce(DataFrame.unionByName, (bits.per_run(going, "g", "panel_id") for going in self.rounds), self.runs)
+        rounds = lasting.groupBy(*RUN, "run").agg((F.count("*") - 1).cast("int").alias("rounds"))
+        counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_primers", "n_slots")}
+        joined = rounds.join(primers, ["panel_id", "run"], "left").join(slots, ["panel_id", "run"], "left")
+        return joined.withColumns(counts).select(*RUN, "n_primers", "n_slots", "rounds")
 
     def survivors(self, runs: DataFrame) -> DataFrame:
         """Surviving primers of the given runs with their alive degree ``n``."""
-        sel = runs.select(*RUN)
-        alive_edges = (
-            sel.join(self.edges.select("panel_id", *END_A, *END_B), "panel_id")
-            .join(_dead_as(self.dead, "a"), [*RUN, *END_A], "left_anti")
-            .join(_dead_as(self.dead, "b"), [*RUN, *END_B], "left_anti")
-        )
-        return alive_edges.groupBy(*RUN, *END_A).agg(F.count("*").alias("n")).select(
-            *RUN, *[F.col(f"{c}_a").alias(c) for c in KEY], "n"
-        )
+        place = self.bits.place()
+        chosen = runs.select(*RUN, F.floor(place / _WORD).cast("int").alias("word"), (place % _WORD).cast("int").alias("bit"))
+        word = F.get(F.array(*self.bits.columns("m")), "word")
+        alive = self.masks.join(chosen, "panel_id").where(F.getbit(word, F.col("bit")) == 1).select(*RUN, "primer")
+        ends = {end: alive.withColumnRenamed("primer", end) for end in ("a", "b")}
+        edges = self.edges.select("panel_id", "a", "b").join(ends["a"], ["panel_id", "a"]).join(ends["b"], [*RUN, "b"])
+        return edges.groupBy(*RUN, "a").agg(F.count("*").alias("n")).select(*RUN, *unpack_primer("a"), "n")
 
     def survival_counts(self) -> DataFrame:
         """Per primer: the number of runs in which it survives, and the number of runs."""
-        n_runs = self.runs.groupBy("panel_id").agg(F.count("*").alias("n_runs"))
-        lost = self.non_survivors().groupBy(*PRIMER).agg(F.count("*").alias("n_lost"))
-        return (
-            self.primers.join(n_runs, "panel_id")
-            .join(lost, PRIMER, "left")
-            .select(*PRIMER, (F.col("n_runs") - F.coalesce("n_lost", F.lit(0))).alias("n_survived"), "n_runs")
-        )
+        survived = sum((F.bit_count(c).cast("long") for c in self.bits.columns("c")), F.lit(0))
+        counted = self.masks.select("panel_id", "primer").join(self.connected, ["panel_id", "primer"], "left")
+        return counted.select("panel_id", *unpack_primer("primer"), F.coalesce(survived, F.lit(0)).alias("n_survived"), F.lit(len(self.bits.all)).alias("n_runs"))
 
 
 def prune(
-    valid_edges: DataFrame,
-    trials: Sequence[int] = (1,),
-    thresholds: Sequence[float] = (-9,),
-    rule: PruneRule = PruneRule(),
-    bands: Sequence[int] | None = None,
-    max_rounds: int | None = None,
+    valid_edges: DataFrame, trials: Sequence[int] = (1,), thresholds: Sequence[float] = (-9,), rule: PruneRule = PruneRule()
 ) -> PruneResult:
     """Prune every panel of ``valid_edges`` for each threshold and trial.
 
-    The driver loop collects only the number of open runs per round; all
-    tables stay distributed.  Each round checkpoints only the primers it drops
-    (a primer dies once, so rounds never repeat a drop), and the dead set is
-    the union of those per-round tables: a round writes what is new, never the
-    whole history again.
+    The driver only learns after each round whether a run goes on.  Masks and
+    nominated edges are stored every round in the shared scratch folder, so a
+    lost executor costs at most the current round.
     """
-    spark = valid_edges.sparkSession
+    runs = _Runs(trials, thresholds)
     edges = prepare_edges(valid_edges)
-    if bands is None:
-        bands = geometric_bands(edges.agg(F.max("lvl")).first()[0] or 1)
-    primers = materialize(primer_degrees(edges))
-    slots = primers.groupBy("panel_id", *SLOT_COLS).agg(F.count("*").alias("size")).select(
-        "panel_id", F.col("target").alias("target_a"), F.col("direction").alias("direction_a"), "size"
-    )
-    runs = materialize(runs_for(primers.select("panel_id").distinct(), trials, thresholds))
-    dead_schema = "panel_id BIGINT, threshold DECIMAL(9,4), trial INT, target INT, direction STRING, pair_rank INT"
-    dead = spark.createDataFrame([], dead_schema)
-    open_runs = runs
-    finished = []
-    kept: list = []
-    round_no = 1
+    masks = store(_start(edges, runs), "pruning-masks")
+    rounds: list[DataFrame] = []
     while True:
-        dead_slot = dead.groupBy(*RUN, "target", "direction").agg(F.count("*").alias("n_dead")).select(
-            *RUN, F.col("target").alias("target_a"), F.col("direction").alias("direction_a"), "n_dead"
-        )
-        slot_runs = (
-            open_runs.join(slots, "panel_id")
-            .join(dead_slot, [*RUN, "target_a", "direction_a"], "left")
-            .filter(F.coalesce("n_dead", F.lit(0)) < F.col("size"))
-            .select(*RUN, "target_a", "direction_a")
-        )
-        held: list = []
-        noms = nominate(slot_runs, edges, dead, rule, round_no, bands, held)
-        run_min = noms.groupBy(*RUN).agg(F.min("dg").alias("min_dg"))
-        going = (
-            open_runs.join(run_min, RUN, "left")
-            .withColumn("go", F.coalesce(F.col("min_dg") < F.col("threshold"), F.lit(False)))
-            .persist()
-        )
-        kept.append(going)
-        finished.append(going.filter(~F.col("go")).select(*RUN, F.lit(round_no - 1).alias("rounds")))
-        cont = materialize(going.filter("go").select(*RUN))
-        n_open = cont.count()
-        if n_open:
-            chosen = noms.join(cont, RUN, "left_semi")
-            if rule.violating_only:
-                chosen = chosen.filter(F.col("dg") < F.col("threshold"))
-            new_dead = drops_from(chosen, rule, round_no).select(
-                *RUN, *[F.col(f"drop_{c}").alias(c) for c in KEY]
-            ).distinct()
-            dead = dead.unionByName(materialize(new_dead))
-        for frame in held:
-            frame.unpersist()
-        open_runs = cont
-        if n_open == 0 or (max_rounds is not None and round_no >= max_rounds):
-            if n_open:
-                finished.append(open_runs.select(*RUN, F.lit(round_no).alias("rounds")))
-            break
-        round_no += 1
-    all_done = finished[0]
-    for f in finished[1:]:
-        all_done = all_done.unionByName(f)
-    done = materialize(all_done)
-    for frame in kept:
-        frame.unpersist()
-    return PruneResult(edges=edges, primers=primers, runs=done, dead=dead)
+        found, isolated = _nominees(edges, masks, runs)
+        going = store(_going(found, runs), "open-runs")
+        if going.isEmpty():
+            return PruneResult(edges, masks, rounds, runs)
+        rounds.append(going)
+        drops = _drops(_allowed(found, going, runs, rule), runs, rule, len(rounds))
+        masks = masks.join(drops.groupBy("panel_id", "primer").agg(*runs.as_words("d")), ["panel_id", "primer"], "left").join(going, "panel_id", "left")
+        if isolated is not None:
+            masks = masks.withColumn("slot", _slot_of("primer")).join(isolated, ["panel_id", "slot"], "left")
+        words = {}
+        for m, v, d, g, s in zip(*(runs.columns(name) for name in "mvdgs")):
+            alive = F.col(m).bitwiseAND(F.bitwise_not(F.coalesce(d, F.lit(0))))
+            takes_part = alive.bitwiseAND(F.col(v)).bitwiseAND(F.coalesce(g, F.lit(0)))
+            words |= {m: alive, v: takes_part if isolated is None else takes_part.bitwiseAND(F.bitwise_not(F.coalesce(s, F.lit(0))))}
+        masks = store(masks.select("panel_id", "primer", *(column.alias(name) for name, column in words.items())), "pruning-masks")
 
 
 def first_round(valid_edges: DataFrame, threshold: float = -9, rule: PruneRule = PruneRule(), trial: int = 1) -> DataFrame:
@@ -351,23 +319,11 @@ def first_round(valid_edges: DataFrame, threshold: float = -9, rule: PruneRule =
 
     Panels whose lowest valid dg is not below the threshold give no rows.
     """
+    runs = _Runs([trial], [threshold])
     edges = prepare_edges(valid_edges)
-    slot_runs = runs_for(edges.select("panel_id").distinct(), [trial], [threshold]).join(
-        edges.select("panel_id", "target_a", "direction_a").distinct(), "panel_id"
-    )
-    spark = valid_edges.sparkSession
-    dead = spark.createDataFrame(
-        [], "panel_id BIGINT, threshold DECIMAL(9,4), trial INT, target INT, direction STRING, pair_rank INT"
-    )
-    noms = nominate(slot_runs, edges, dead, rule, 1)
-    go = noms.groupBy(*RUN).agg(F.min("dg").alias("min_dg")).filter(F.col("min_dg") < F.col("threshold"))
-    chosen = noms.join(go.select(*RUN), RUN, "left_semi")
-    if rule.violating_only:
-        chosen = chosen.filter(F.col("dg") < F.col("threshold"))
-    return drops_from(chosen, rule, 1).select(
-        "panel_id", *END_A, *END_B, "dg",
-        F.col("drop_target"), F.col("drop_direction"), F.col("drop_pair_rank"),
-    )
+    found, _ = _nominees(edges, _start(edges, runs), runs)
+    drops = _drops(_allowed(found, _going(found, runs), runs, rule), runs, rule, 1)
+    return drops.select("panel_id", *unpack_primer("a", suffix="_a"), *unpack_primer("b", suffix="_b"), "dg", *unpack_primer("primer", prefix="drop_"))
 
 
 def best_runs(coverage: DataFrame) -> DataFrame:

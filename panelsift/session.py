@@ -79,6 +79,18 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+def store(rows: DataFrame, purpose: str, *folders: str) -> DataFrame:
+    """Write ``rows`` to a fresh scratch folder and read them back, also if there are none.
+
+    Unlike a checkpoint, the result has file sizes, by which Spark plans its
+    joins, and needs no second pass.  ``folders`` names columns to split the
+    files by.
+    """
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.partitionBy(*folders).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -92,5 +104,6 @@ __all__ = [
     "checkpoint_dir",
     "scratch_path",
     "materialize",
+    "store",
     "path_exists",
 ]
