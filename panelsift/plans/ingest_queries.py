@@ -13,7 +13,8 @@ from panelsift.operators import energies as N
 from panelsift.operators import ingest as I
 from panelsift.session import scratch_path
 from panelsift.sources.sinks import store_table
-from panelsift.sources.tables import Tables
+from panelsift.sources.stored import StagedJob, VersionedTable, job_folder
+from panelsift.sources.tables import Tables, table_path
 
 FLAGSHIP_PANEL = 10000007
 
@@ -48,9 +49,16 @@ def load_valid_edges(spark: SparkSession, folder: str) -> DataFrame:
     return E.induced_edges(edges, E.valid_primers(E.primer_stats(edges)))
 
 
+def _job(spark: SparkSession, name: str, folder: str, *tables: str) -> StagedJob:
+    return StagedJob(spark, job_folder(spark, name, [table_path(folder, table) for table in tables]))
+
+
 def ingest_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Current candidate table, stored by panel: latest valid upload per primer."""
-    return store_table(load_current_candidates(spark, folder), scratch_path(spark, "candidates"))
+    """Current candidate table, stored by panel: latest valid upload per primer; invalid rows go to a quarantine table."""
+    uploads = Tables(spark, folder).primer_candidates
+    job = _job(spark, "candidates", folder, "primer_candidates")
+    job.table("quarantine", lambda: I.candidate_quarantine(uploads))
+    return job.table("candidates", lambda: I.current_candidates(uploads), ["panel_id"])
 
 
 def candidate_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +72,11 @@ def candidate_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_dimer_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed and validated energy report rows, stored by panel."""
-    return store_table(load_valid_score_rows(spark, folder), scratch_path(spark, "score-rows"))
+    """Parsed and validated energy report rows, stored by panel; invalid rows go to a quarantine table."""
+    reports = Tables(spark, folder).dimer_scores
+    job = _job(spark, "score-rows", folder, "dimer_scores")
+    job.table("quarantine", lambda: I.score_quarantine(reports))
+    return job.table("score_rows", lambda: I.valid_score_rows(reports), ["panel_id"])
 
 
 def score_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +84,15 @@ def score_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return I.score_quarantine(Tables(spark, folder).dimer_scores)
 
 
+def energy_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored table of current pair energies at ``path``: one row per pair, the latest score wins."""
+    return VersionedTable(spark, path, N.EDGE, N.latest_per_pair)
+
+
 def current_pair_energies(spark: SparkSession, folder: str) -> DataFrame:
-    """One current energy per unordered pair of current candidates."""
-    return load_current_energies(spark, folder)
+    """One current energy per unordered pair of current candidates, merged into the stored energy table."""
+    job = _job(spark, "energies", folder, "dimer_scores", "primer_candidates")
+    return energy_table(spark, job.folder).merge(load_current_energies(spark, folder))
 
 
 def self_energies(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +160,11 @@ def valid_primers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Edges between two valid primers, stored by panel."""
-    return store_table(load_valid_edges(spark, folder), scratch_path(spark, "valid-edges"))
+    """Edges between two valid primers, stored by panel beside the valid primers themselves."""
+    edges = load_edges(spark, folder)
+    job = _job(spark, "valid-edges", folder, "dimer_scores", "primer_candidates")
+    primers = job.table("primers", lambda: E.valid_primers(E.primer_stats(edges)), ["panel_id"])
+    return job.table("edges", lambda: E.induced_edges(edges, primers), ["panel_id"])
 
 
 def worst_per_primer(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from panelsift.plans.ingest_queries import (
     load_valid_score_rows,
 )
 from panelsift.session import materialize, scratch_path
-from panelsift.sources.sinks import write_named_files
+from panelsift.sources.sinks import store_table, write_named_files
 from panelsift.sources.tables import Tables
 
 
@@ -126,13 +126,14 @@ def energy_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare and rank the finished sets of each panel."""
-    return C.evaluate_sets(
+    """Compare and rank the finished sets of each panel; the summary is stored by panel."""
+    summary = C.evaluate_sets(
         load_finished_sets(spark, folder),
         load_current_candidates(spark, folder),
         load_current_energies(spark, folder),
         load_checks(spark, folder),
     )
+    return store_table(summary, scratch_path(spark, "set-summary"))
 
 
 def attach_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """Where jobs keep what later runs use: the folder that the configuration names, else this session's checkpoint folder."""
+    configured = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(_CHECKPOINT_CONF, None)
+    return (configured or checkpoint_dir(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint folder for tables written by one run."""
     base = checkpoint_dir(spark)
@@ -102,6 +108,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 __all__ = [
     "build_session",
     "checkpoint_dir",
+    "shared_folder",
     "scratch_path",
     "materialize",
     "store",
