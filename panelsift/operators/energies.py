@@ -11,7 +11,7 @@ repeated re-scores of a hot panel collapse map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsift.functions.keys import EDGE, END_A, END_B, KEY, PRIMER, key_struct, orient_pair
@@ -124,14 +124,8 @@ def late_runs(score_rows: DataFrame, candidates: DataFrame, energies: DataFrame)
     runs = score_rows.groupBy("run_id", "panel_id").agg(
         F.max("scored_at").alias("scored_at"), F.min("ingested_at").alias("ingested_at")
     )
-    other = runs.select(
-        "panel_id", F.col("scored_at").alias("o_scored"), F.col("ingested_at").alias("o_ingested")
-    )
-    late = runs.join(
-        other,
-        (runs.panel_id == other.panel_id) & (other.o_scored > runs.scored_at) & (other.o_ingested < runs.ingested_at),
-        "left_semi",
-    )
+    newer = Window.partitionBy("panel_id").orderBy(F.unix_micros("scored_at")).rangeBetween(1, Window.unboundedFollowing)
+    late = runs.withColumn("overtaken", F.min("ingested_at").over(newer)).where("overtaken < ingested_at").drop("overtaken")
     pairs = _distinct_pairs_per_run(score_rows, candidates).join(late.select("run_id"), "run_id", "left_semi")
     won = pairs.join(energies.select(*EDGE, F.col("run_id").alias("win_run")), EDGE, "left").select(
         "run_id", (F.col("win_run") == F.col("run_id")).alias("won")
@@ -225,15 +219,24 @@ def stale_scores(energies: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(candidates: DataFrame) -> DataFrame:
+#: Candidates of a panel that meet in one task, about; a larger panel is dealt to blocks of this size.
+PAIR_BLOCK = 512
+
+
+def candidate_pairs(candidates: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Every unordered pair of two different current candidates of one panel.
 
-    The output is quadratic per panel by definition.  The self-join is keyed by
-    panel; adaptive execution splits a skewed panel across tasks.
+    The output is quadratic per panel by definition.  Candidates are dealt to
+    blocks and every two blocks meet once, so each join key gives at most about
+    ``block`` squared pairs, however large the panel.
     """
-    a = candidates.select("panel_id", *[F.col(c).alias(f"{c}_a") for c in KEY])
-    b = candidates.select(F.col("panel_id").alias("pb"), *[F.col(c).alias(f"{c}_b") for c in KEY])
-    return a.join(b, (a.panel_id == b.pb) & (key_struct("a") < key_struct("b"))).select(*EDGE)
+    sizes = candidates.groupBy("panel_id").agg(F.ceil(F.count("*") / block).alias("n_blocks"))
+    dealt = candidates.select(*PRIMER).join(sizes, "panel_id").withColumn("block", F.pmod(F.xxhash64(*KEY), "n_blocks"))
+    first = dealt.select("panel_id", F.col("block").alias("lo"), F.explode(F.sequence("block", F.col("n_blocks") - 1)).alias("hi"), key_struct().alias("p"))
+    second = dealt.select("panel_id", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("lo"), F.col("block").alias("hi"), key_struct().alias("q"))
+    met = first.join(second, ["panel_id", "lo", "hi"]).where((F.col("lo") < F.col("hi")) | (F.col("p") < F.col("q")))
+    ends = met.select("panel_id", F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"))
+    return ends.select("panel_id", *(F.col(f"{end}.{c}").alias(f"{c}_{end}") for end in ("a", "b") for c in KEY))
 
 
 def unscored_pairs(candidates: DataFrame, energies: DataFrame) -> DataFrame:

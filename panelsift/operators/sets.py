@@ -18,10 +18,14 @@ SET_SLOT = ["set_id", *SLOT]
 FILL_DEGREE = 10
 
 
+def clean_directions(sets: DataFrame) -> DataFrame:
+    """Saved rows with their direction normalised, without those that have none."""
+    return sets.withColumn("direction", norm_direction("direction")).filter(is_direction(F.col("direction")))
+
+
 def normalize_set_rows(sets: DataFrame) -> DataFrame:
     """One clean row per set member: direction normalised, ``n`` the largest, ``retain`` any-true."""
-    rows = sets.withColumn("direction", norm_direction("direction")).filter(is_direction(F.col("direction")))
-    return rows.groupBy(*MEMBER).agg(F.max("n").alias("n"), F.max("retain").alias("retain"))
+    return clean_directions(sets).groupBy(*MEMBER).agg(F.max("n").alias("n"), F.max("retain").alias("retain"))
 
 
 def set_diff(sets: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsift.operators import constraints as C
+from panelsift.operators import energies as N
 from panelsift.operators import repair as R
 from panelsift.operators import sets as S
-from panelsift.operators.energies import self_energies as self_energy_rows
+from panelsift.operators.fasta import parse_fasta_records
 from panelsift.plans.ingest_queries import (
     load_current_candidates,
     load_current_energies,
@@ -36,7 +37,7 @@ def load_checks(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     cands = load_current_candidates(spark, folder)
     energies = load_current_energies(spark, folder)
-    selfs = self_energy_rows(load_valid_score_rows(spark, folder), cands)
+    selfs = N.self_energies(load_valid_score_rows(spark, folder), cands)
     return C.check_constraints(load_finished_sets(spark, folder), energies, selfs, t.panels, t.bound_profiles)
 
 
@@ -145,6 +146,25 @@ def attach_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
+def conflicts_since_saved(spark: SparkSession, folder: str) -> DataFrame:
+    """Member pairs that reports arriving after the save have made unsafe or safe."""
+    rows = N.keep_known_ends(N.pair_rows(load_valid_score_rows(spark, folder)), load_current_candidates(spark, folder))
+    sets = Tables(spark, folder).panel_sets
+    saved = S.clean_directions(sets).groupBy("set_id", "panel_id").agg(F.max("saved_at").alias("saved_at"))
+    return R.conflicts_since_saved(S.normalize_set_rows(sets), saved, rows)
+
+
+def split_into_pools(spark: SparkSession, folder: str) -> DataFrame:
+    """Reaction pools for the targets of each finished set, without strong binding inside a pool."""
+    sets = materialize(load_finished_sets(spark, folder))
+    return R.split_into_pools(sets, R.set_conflicts(R.audit_set(sets, load_current_energies(spark, folder))))
+
+
+def evaluate_fasta_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Self and cross binding of the sets in FASTA files, computed from their sequences."""
+    return C.evaluate_fasta_sets(parse_fasta_records(Tables(spark, folder).fasta_lines))
+
+
 def set_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Members added, removed and swapped between every two saved sets of a panel."""
     return S.set_diff(Tables(spark, folder).panel_sets)
