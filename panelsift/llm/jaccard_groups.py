@@ -210,11 +210,23 @@ def _direct_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(left, "a").join(right, "b").where(similar("n_a", "s_a", "n_b", "s_b")).select("a", "b")
 
 
+def _root(parents: dict[int, int], component: int) -> int:
+    """The component that ``component`` was joined to, directly or through others."""
+    while parents.setdefault(component, component) != component:
+        parents[component] = component = parents[parents[component]]
+    return component
+
+
 def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between queries and members that meet in the same ``(group_id, turn)``."""
+    """Links ``a, b`` between queries and members that meet in the same ``(group_id, turn)``.
+
+    Links that join components which other links there have joined already are
+    left out, so their number stays below that of the components.
+    """
 
     def compare(group: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         links: list[tuple[int, int]] = []
+        joined: dict[int, int] = {}
         if len(group) and len(asking):
             shingles = np.concatenate([np.frombuffer(x, "<u4") for x in group["shingles"]])
             owner = np.repeat(np.arange(len(group)), [len(x) // 4 for x in group["shingles"]])
@@ -235,7 +247,11 @@ def _open_groups(members: DataFrame, queries: DataFrame, percent: int) -> DataFr
                 at = np.arange(runs.sum()) + np.repeat(first[place] - np.concatenate([[0], np.cumsum(runs)[:-1]]), runs)
                 common = np.bincount(owner[at], minlength=len(group))
                 hit = np.flatnonzero(_linked(common, n, sizes, percent) & (component != own))
-                links += [(name, names[i]) for i in hit[np.unique(component[hit], return_index=True)[1]]]
+                for i in hit[np.unique(component[hit], return_index=True)[1]]:
+                    ours, theirs = _root(joined, own), _root(joined, component[i])
+                    if ours != theirs:
+                        joined[theirs] = ours
+                        links.append((name, names[i]))
         return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
     keys = ["group_id", "turn"]
