@@ -154,6 +154,12 @@ def conflicts_since_saved(spark: SparkSession, folder: str) -> DataFrame:
     return R.conflicts_since_saved(S.normalize_set_rows(sets), saved, rows)
 
 
+def edit_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Conflicts that hand edits solved, caused or left in each saved set."""
+    before = S.best_per_slot(load_set_members(spark, folder))
+    return R.edit_effects(before, load_finished_sets(spark, folder), load_current_energies(spark, folder))
+
+
 def split_into_pools(spark: SparkSession, folder: str) -> DataFrame:
     """Reaction pools for the targets of each finished set, without strong binding inside a pool."""
     sets = materialize(load_finished_sets(spark, folder))

@@ -18,6 +18,7 @@ from panelsift.operators import constraints as C
 from panelsift.operators import energies as N
 from panelsift.operators import repair as R
 from panelsift.operators import scoring as SC
+from panelsift.operators import sets as S
 from panelsift.plans import ingest_queries as iq
 from panelsift.plans import set_queries as tq
 
@@ -96,6 +97,26 @@ def test_pools_hold_no_conflict_and_are_needed(spark, where):
         assert (r.n_conflicts, r.own_conflict) == (len(links[r.set_id, r.panel_id, r.target]), (r.set_id, r.panel_id, r.target) in own)
 
 
+def test_edits_solve_cause_and_keep_conflicts(spark, odd):
+    energies = {tuple(r)[:7]: r.dg for r in iq.load_current_energies(spark, odd).collect()}
+    versions = []
+    for sets in (S.best_per_slot(tq.load_set_members(spark, odd)), tq.load_finished_sets(spark, odd)):
+        slots = defaultdict(dict)
+        for r in sets.collect():
+            slots[r.set_id, r.panel_id][r.target, r.direction] = r.pair_rank
+        versions.append(slots)
+    want = set()
+    for name in versions[0].keys() | versions[1].keys():
+        pairs = [{(*min(a, b), *max(a, b)) for a, b in combinations([(*slot, rank) for slot, rank in v[name].items()], 2)} for v in versions]
+        for pair in pairs[0] | pairs[1]:
+            dg = energies.get((name[1], *pair))
+            if dg is not None and dg < -8:
+                change = "kept" if pair in pairs[0] & pairs[1] else "solved" if pair in pairs[0] else "caused"
+                want.add((*name, *pair, dg, change, not {pair[:2], pair[3:5]} <= versions[1][name].keys()))
+    rows = [tuple(r) for r in tq.edit_effects(spark, odd).collect()]
+    assert len(rows) == len(want) and set(rows) == want
+
+
 def test_late_reports_change_conflicts(spark):
     """A made-up set of three primers, saved on day 10, with reports before and after."""
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from panelsift.operators import pruning as P
+from panelsift.plans.search_queries import coverage_over_seeds
 from prune_model import prune_panel_model
 
 TRIALS, THRESHOLDS = range(1, 40), (-7, -9)
@@ -67,6 +68,18 @@ def test_best_trial_keeps_the_survivors_of_the_model(search):
     assert got == want
 
 
+def test_coverage_over_seeds(spark):
+    panels = made_up_panels()
+    rows = [(panel, *a, *b, dg) for panel, edges in panels.items() for (a, b), dg in edges.items()]
+    got = {r.panel_id: tuple(r)[1:] for r in coverage_over_seeds(spark.createDataFrame(rows, SCHEMA), (5, 6), range(1, 4)).collect()}
+    for panel, edges in panels.items():
+        found = [[slots(prune_panel_model(edges, panel, Decimal(-9), trial=t, seed=s)[0]) for t in (1, 2, 3)] for s in (5, 6)]
+        first, second = map(max, found)
+        low, high = sorted((first, second))
+        share = sum(found, []).count(high) / 6
+        assert got[panel] == (first, low, high, (low + high) / 2, high - low, pytest.approx(share))
+
+
 def test_survival_counts(search):
     result, model = search
     got = {(r.panel_id, r.target, r.direction, r.pair_rank): (r.n_survived, r.n_runs) for r in result.survival_counts().collect()}
