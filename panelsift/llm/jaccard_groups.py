@@ -29,7 +29,6 @@ from panelsift.llm.bit_filter import BitFilter
 from panelsift.llm.frames import join_null_safe, store, whole_rows
 from panelsift.llm.words import hash_words, mix
 from panelsift.operators.components import connected_components
-from panelsift.session import materialize
 
 #: Words per shingle and least similarity in percent, unless the caller says otherwise.
 SHINGLE_WORDS = 5
@@ -300,19 +299,19 @@ def _components(documents: DataFrame, id_col: str, text_col: str, shingle_words:
     buckets = store(buckets.where("leader < last").select("part", "leader"), "buckets")
     shared = store(_shared_parts(sketches, buckets), "shared-parts")
     families = shared.groupBy("set_hash", "n", "sure").agg(F.min("leader").alias("family"), F.count("*").alias("parts"))
-    families = materialize(families.where("parts >= sure").drop("parts"))
+    families = store(families.where("parts >= sure").drop("parts"), "families")
     wanted = sketches.join(families, "set_hash").groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
     wanted = wanted.select("set_hash", "one.*")
-    sets = materialize(_stored_sets(documents, materialize(wanted), shingle_words))
+    sets = store(_stored_sets(documents, store(wanted, "listed-sets"), shingle_words), "shingle-sets")
 
     stars = shared.where("set_hash <> leader").groupBy(F.col("leader").alias("a"), F.col("set_hash").alias("b"), "sure")
     stars = stars.agg(F.count("*").alias("parts")).where("parts >= sure").select("a", "b")
-    links = materialize(_direct_links(stars, sets, percent))
+    links = store(_direct_links(stars, sets, percent), "direct-links")
     joined = connected_components(links).withColumnRenamed("node", "set_hash")
     known = families.join(joined, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
-    known = materialize(known)
+    known = store(known, "known-components")
 
-    groups = materialize(_groups(known))
+    groups = store(_groups(known), "groups")
     placed = shared.select("part", "set_hash").join(groups, "set_hash")
     unsettled = placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     meeting = placed.join(unsettled.select("part"), "part")
@@ -328,7 +327,7 @@ def _components(documents: DataFrame, id_col: str, text_col: str, shingle_words:
         .where((100 * F.col("most") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("least")))
         .select("set_hash", "component", F.col("asked").alias("group_id"))
     )
-    queries = materialize(queries)
+    queries = store(queries, "queries")
     turns = queries.groupBy("group_id").agg(F.ceil(F.count("*") / GROUP_QUERIES).alias("turns"))
     queries = queries.join(turns, "group_id").withColumn("turn", F.pmod(F.xxhash64("set_hash"), F.col("turns")))
     members = groups.join(turns, "group_id").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
