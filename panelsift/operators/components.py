@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelsift.session import materialize
+from panelsift.session import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of the longest path.  Rows with a null end and loops are
     ignored.
     """
-    edges = materialize(
-        edges.where("a <> b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct()
-    )
+    ends = edges.where("a <> b").select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    edges = store(ends.distinct(), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("high").alias("low"), F.col("low").alias("high")))
@@ -30,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         smaller = joined.select(F.col("smallest").alias("low"), "high").unionByName(
             joined.select(F.col("smallest").alias("low"), F.col("low").alias("high"))
         )
-        edges = materialize(smaller.where("low <> high").distinct())
+        edges = store(smaller.where("low <> high").distinct(), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
         if state == before:
             break
