@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelsift.session import scratch_path
+from panelsift.session import store
+
+__all__ = ["join_null_safe", "store", "whole_rows"]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
@@ -20,13 +22,3 @@ def whole_rows(documents: DataFrame, id_col: str) -> DataFrame:
     """Columns ``row``, a struct of all columns, and ``doc_id``; so no other column can clash in a join."""
     row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
     return documents.select(row.alias("row"), F.col(f"`{id_col}`").alias("doc_id"))
-
-
-def store(rows: DataFrame, purpose: str, *folders: str) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and read them back, also if there are none.
-
-    ``folders`` names columns to split the files by.
-    """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.partitionBy(*folders).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
