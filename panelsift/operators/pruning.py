@@ -276,6 +276,25 @@ class PruneResult:
         edges = self.edges.select("panel_id", "a", "b").join(ends["a"], ["panel_id", "a"]).join(ends["b"], [*RUN, "b"])
         return edges.groupBy(*RUN, "a").agg(F.count("*").alias("n")).select(*RUN, *unpack_primer("a"), "n")
 
+    def selections(self, valid: DataFrame) -> DataFrame:
+        """One primer per slot for every run, also for those without survivors.
+
+        A run chooses the lowest rank that survives in a slot and, where none
+        does, the slot's lowest rank among the ``valid`` primers.
+        """
+        slot = Window.partitionBy("panel_id", "slot")
+        ordered = slot.orderBy("primer")
+        primers = valid.select("panel_id", pack_primer().alias("primer")).distinct().withColumn("slot", _slot_of("primer"))
+        known = primers.join(self.connected, ["panel_id", "primer"], "left").withColumn("place", F.row_number().over(ordered))
+        words = []
+        for word, c in zip(self.bits.words, self.bits.columns("c")):
+            better = F.coalesce(F.bit_or(c).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            empty = self.bits.mask(word).bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(c).over(slot), F.lit(0))))
+            chosen = F.coalesce(c, F.lit(0)).bitwiseAND(F.bitwise_not(better))
+            words.append(F.when(F.col("place") == 1, chosen.bitwiseOR(empty)).otherwise(chosen).alias(c))
+        rows = _spread(known.select("panel_id", "primer", *words), "panel_id", "primer")
+        return self.bits.per_run(rows, "c", "panel_id", "primer").select(*RUN, *unpack_primer("primer"))
+
     def survival_counts(self) -> DataFrame:
         """Per primer: the number of runs in which it survives, and the number of runs."""
         survived = sum((F.bit_count(c).cast("long") for c in self.bits.columns("c")), F.lit(0))

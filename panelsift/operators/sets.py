@@ -149,6 +149,31 @@ def best_per_slot(members: DataFrame) -> DataFrame:
     return members.groupBy(*SET_SLOT).agg(best).select(*SET_SLOT, "w.pair_rank", "w.n")
 
 
+def keep_home_panel(members: DataFrame) -> DataFrame:
+    """Members of each set's own panel: the one with most of its members, on a tie the smaller ``panel_id``."""
+    sizes = members.groupBy("set_id", "panel_id").agg((F.lit(0) - F.count("*")).alias("fewer"))
+    home = sizes.groupBy("set_id").agg(F.min(F.struct("fewer", "panel_id")).alias("home")).select("set_id", "home.panel_id")
+    return members.join(home, ["set_id", "panel_id"], "left_semi")
+
+
+def fill_gaps(members: DataFrame, candidates: DataFrame, valid: DataFrame) -> DataFrame:
+    """Members plus, for each slot that a set lacks, the slot's best-ranked valid primer with ``n`` = 10, if any."""
+    options = gap_options(missing_slots(members, candidates), valid).where("pair_rank IS NOT NULL")
+    fills = options.groupBy(*SET_SLOT).agg(F.min("pair_rank").alias("pair_rank"))
+    return members.select(*MEMBER, "n").unionByName(fills.select(*MEMBER, F.lit(FILL_DEGREE).cast("bigint").alias("n")))
+
+
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """Sets with exactly the same primers count once, under the smallest ``set_id`` of their panel.
+
+    Sets are told apart by their size and a digest of 128 bits, so no set is gathered in one row.
+    """
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), *KEY)).alias(f"mark{seed}") for seed in (1, 2)]
+    digests = sets.groupBy("panel_id", "set_id").agg(F.count("*").alias("size"), *marks)
+    first = digests.groupBy("panel_id", "size", "mark1", "mark2").agg(F.min("set_id").alias("set_id"))
+    return sets.join(first, ["panel_id", "set_id"], "left_semi")
+
+
 def ineffective_edits(edits: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
     """Edits that change nothing or cannot apply, with the first reason that holds; one row per edit."""
     ed = normalize_edits(edits)
