@@ -15,31 +15,35 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections import Counter
+from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages that the network learns from, at most; of each, only that many blocks.
+#: Pages that the network learns from, at most; of each, that many blocks, spread over the whole page.
 TRAINING_PAGES = 300
 TRAINING_BLOCKS = 60
-PATH_BUCKETS, WORD_BUCKETS, COUNTS, HIDDEN = 128, 32, 6, 16
+PATH_BUCKETS, WORD_BUCKETS, COUNTS, HIDDEN = 128, 32, 5, 16
 FEATURES = PATH_BUCKETS + WORD_BUCKETS + COUNTS
-#: Blocks from which a page is read in overlapping stretches, and their overlap.
-STRETCH, OVERLAP = 512, 64
+#: Blocks of a page whose features are in memory at a time; the network's state goes on to the next ones.
+STRETCH = 512
 #: Pages whose blocks one task holds at a time.
 PAGES_AT_ONCE = 500
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Where a comment, a tag or a declaration starts.
+_OPENING = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][a-zA-Z0-9:-]*))")
+#: The rest of a tag.  A quote counts as one only at the start of a value, and only if it is closed.
+_ATTRIBUTES = re.compile(r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+)>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _PARTS = re.compile(r"[a-z]+")
 #: Elements whose content is no text of the page.
 _SILENT = frozenset("script style noscript template title svg iframe object textarea select canvas".split())
 #: Their closing tags.  What stands before these, such as ``i<n`` in a script, need not be markup.
-_SILENT_ENDS = {name: re.compile(rf"</{name}(?![a-z0-9:-])[^>]*>", re.I | re.A) for name in _SILENT}
+_SILENT_ENDS = {name: re.compile(rf"</{name}(?![a-z0-9:-])[^>]*+(?:>|\Z)", re.I | re.A) for name in _SILENT}
 #: Elements inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -58,41 +62,74 @@ _PART_NAMES = {
 _MAIN_NAMES = "article content post entry main story body text article-body post-content entry-content"
 
 
+@dataclass(frozen=True)
+class Place:
+    """What the open elements around a text say: their tags, their names after a dot, and whether it is main text."""
+
+    marks: frozenset[str] = frozenset()
+    main: bool = False
+
+    def inside(self, tag: str, names: tuple[str, ...] = ()) -> Place:
+        """The place within one more element; ``article`` and ``main`` hold main text but for parts set apart in them."""
+        own = {tag, *("." + name for name in names)}
+        main = tag in _MAIN or self.main and tag not in _ASIDE and "ad" not in names
+        return self if own <= self.marks and main == self.main else Place(self.marks | own, main)
+
+
 @dataclass
 class Block:
-    """One run of text between block-level tags; ``path`` has its open elements as (tag, names)."""
+    """One run of text between block-level tags; ``linked`` of its characters are in links."""
 
     text: str
-    path: tuple[tuple[str, tuple[str, ...]], ...]
+    place: Place
     linked: int = 0
-    tags: frozenset[str] = field(default_factory=frozenset)
 
 
 def page_blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order; references are decoded and white space runs become one space."""
+    """Text blocks of a page in order; references are decoded and white space runs become one space.
+
+    Takes time in proportion to the page, whatever is left open in it.  A tag
+    that the page ends in is no text.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, Place]] = []
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     linked = at = 0
+    well_formed = True
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            path = tuple(entry for entry in stack if entry[0] not in _INLINE)
-            blocks.append(Block(text, path, min(linked, len(text)), frozenset(entry[0] for entry in path)))
+            blocks.append(Block(text, stack[-1][1] if stack else Place(), min(linked, len(text))))
         pieces.clear()
         linked = 0
 
-    while tag := _TAG.search(page, at):
+    def close(name: str) -> None:
+        """Close the innermost open element of this name, with all that is open inside it."""
+        last = "" if opened[name] else name
+        while last != name:
+            last = stack.pop()[0]
+            opened[last] -= 1
+
+    while tag := _OPENING.search(page, at):
         if tag.start() > at:
             pieces.append(page[at : tag.start()])
-            if any(entry[0] == "a" for entry in stack):
-                linked += tag.start() - at
-        at = tag.end()
+            linked += (tag.start() - at) * (opened["a"] > 0)
         name = (tag[2] or "").lower()
         if not name:
+            comment = tag[0] == "<!--"
+            end = page.find("-->" if comment else ">", tag.start() + 2)
+            at = len(page) if end < 0 else end + (3 if comment else 1)
             continue
+        rest = _ATTRIBUTES.match(page, tag.end()) if well_formed else None
+        if rest:
+            attributes, at = rest[1], rest.end()
+        else:  # quotes hide every later end of a tag, so from here on the next one counts
+            well_formed = False
+            end = page.find(">", tag.end())
+            attributes, at = page[tag.end() : end], end + 1 or len(page)
         if name in _INLINE:
             if name in ("br", "img", "wbr"):
                 pieces.append(" ")
@@ -100,24 +137,22 @@ def page_blocks(page: str) -> list[Block]:
         else:
             flush()
         if tag[1]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            close(name)
         elif name in _SILENT:
-            if not tag[3].endswith("/"):
+            if not attributes.endswith("/"):
                 end = _SILENT_ENDS[name].search(page, at)
                 at = end.end() if end else len(page)
         elif name == "head":
             continue  # its closing tag is optional, and all its elements are silent or void
-        elif name not in _VOID and not tag[3].endswith("/"):
-            if name not in _INLINE:  # a new block ends an open paragraph, with what is open inside it
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == "p":
-                        del stack[depth:]
-                        break
-            names = tuple(_PARTS.findall(" ".join(filter(None, (g for m in _NAMES.findall(tag[3]) for g in m))).lower())) if tag[3] else ()
-            stack.append((name, names))
+        elif name not in _VOID and not attributes.endswith("/"):
+            if name not in _INLINE:
+                close("p")  # a new block ends an open paragraph
+            place = stack[-1][1] if stack else Place()
+            if name not in _INLINE:
+                names = " ".join(filter(None, (g for m in _NAMES.findall(attributes) for g in m))).lower() if attributes else ""
+                place = place.inside(name, tuple(_PARTS.findall(names)))
+            stack.append((name, place))
+            opened[name] += 1
     pieces.append(page[at:])
     flush()
     return blocks
@@ -128,12 +163,11 @@ def _bucket(word: str, buckets: int) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % buckets
 
 
-def describe(blocks: list[Block]) -> np.ndarray:
-    """One row of features per block."""
+def describe(blocks: list[Block], first: int = 0, total: int | None = None) -> np.ndarray:
+    """One row of features per block; the blocks are those from ``first`` on of a page that has ``total``."""
     rows = np.zeros((len(blocks), FEATURES), np.float32)
     for i, block in enumerate(blocks):
-        names = {tag for tag, _ in block.path} | {"." + name for _, own in block.path for name in own}
-        rows[i, [_bucket(name, PATH_BUCKETS) for name in names]] = 1
+        rows[i, [_bucket(name, PATH_BUCKETS) for name in block.place.marks]] = 1
         words = block.text.lower().split()
         places = np.bincount([_bucket(word, WORD_BUCKETS) for word in words], minlength=WORD_BUCKETS)
         rows[i, PATH_BUCKETS : PATH_BUCKETS + WORD_BUCKETS] = places / len(words)
@@ -141,8 +175,7 @@ def describe(blocks: list[Block]) -> np.ndarray:
             np.log1p(len(words)) / 5,
             block.linked / len(block.text),
             block.text[-1] in ".!?:\"'”»",
-            i / len(blocks),
-            "a" in block.tags,
+            (first + i) / (total or len(blocks)),
             1,
         )
     return rows
@@ -162,10 +195,10 @@ class BlockLabeller:
             self.weights[way] = random.normal(0, 0.15, (FEATURES + HIDDEN, 4 * HIDDEN)).astype(np.float32)
         self.weights["out"] = random.normal(0, 0.15, (2 * HIDDEN, 1)).astype(np.float32)
 
-    def _run(self, way: str, rows: np.ndarray) -> tuple[np.ndarray, list]:
-        """States of all steps of ``rows[step, page]``, and what training needs."""
+    def _run(self, way: str, rows: np.ndarray, start: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, list]:
+        """States of all steps of ``rows[step, page]``, and what training needs; ``start`` has the state and cell before."""
         steps, pages, _ = rows.shape
-        state, cell = np.zeros((pages, HIDDEN), np.float32), np.zeros((pages, HIDDEN), np.float32)
+        state, cell = start or (np.zeros((pages, HIDDEN), np.float32), np.zeros((pages, HIDDEN), np.float32))
         given = rows @ self.weights[way][:FEATURES]
         states, kept = np.zeros((steps, pages, HIDDEN), np.float32), []
         for t in range(steps):
@@ -189,6 +222,18 @@ class BlockLabeller:
         back = self._reversed(self._run("back", self._reversed(rows, lengths))[0], lengths)
         return (np.concatenate([on, back], axis=2) @ self.weights["out"])[..., 0]
 
+    def page_scores(self, blocks: list[Block]) -> np.ndarray:
+        """As ``scores``, for one page of any length: each direction goes through it stretch by stretch."""
+        total = np.zeros(len(blocks), np.float32)
+        for way, turn, weights in (("on", 1, self.weights["out"][:HIDDEN]), ("back", -1, self.weights["out"][HIDDEN:])):
+            reached = None
+            for at in range(0, len(blocks), STRETCH)[::turn]:
+                rows = describe(blocks[at : at + STRETCH], at, len(blocks))[::turn, None]
+                states, kept = self._run(way, rows, reached)
+                reached = states[-1], kept[-1][2]
+                total[at : at + STRETCH] += (states[:, 0] @ weights)[::turn, 0]
+        return total
+
     def _gradient(self, way: str, rows: np.ndarray, kept: list, errors: np.ndarray) -> np.ndarray:
         weights, total = self.weights[way], np.zeros_like(self.weights[way])
         to_state, to_cell = np.zeros_like(errors[0]), np.zeros_like(errors[0])
@@ -244,13 +289,6 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows, lengths
 
 
-def _is_main(block: Block) -> bool:
-    """Label by element: inside ``article`` or ``main``, and in no part that is set apart there."""
-    tags = [tag for tag, _ in block.path]
-    inner = max((i for i, tag in enumerate(tags) if tag in _MAIN), default=None)
-    return inner is not None and not any(tag in _ASIDE or "ad" in names for tag, names in block.path[inner + 1 :])
-
-
 def _made_up_page(random: np.random.Generator, main: list[str], other: list[str]) -> tuple[list[Block], np.ndarray]:
     """A training page with a random layout around known main text; parts go by element or by class."""
     parts = [str(p) for p in random.permutation(list(_PART_NAMES))[: random.integers(0, 8)]]
@@ -265,7 +303,8 @@ def _made_up_page(random: np.random.Generator, main: list[str], other: list[str]
         for i, text in enumerate(texts):
             plain = [] if not label and random.random() < 0.5 else [("p", ())]
             inner = [("ul", ()), ("li", ())] if links else [(heading, ())] if not i and (label or random.random() < 0.2) else plain
-            blocks.append(Block(text, tuple(path + inner), len(text) if links else 0, frozenset(t for t, _ in path + inner)))
+            place = reduce(lambda outside, element: outside.inside(*element), path + inner, Place())
+            blocks.append(Block(text, place, len(text) if links else 0))
             labels.append(label)
 
     after = [p for p in parts if p in ("footer", "comments", "sidebar") or random.random() < 0.3]
@@ -287,6 +326,11 @@ def _made_up_page(random: np.random.Generator, main: list[str], other: list[str]
     return blocks, np.array(labels, np.float32)
 
 
+def _spread(rows: np.ndarray) -> np.ndarray:
+    """At most ``TRAINING_BLOCKS`` of the rows, evenly from first to last."""
+    return rows[np.unique(np.linspace(0, len(rows) - 1, TRAINING_BLOCKS).astype(int))] if len(rows) > TRAINING_BLOCKS else rows
+
+
 def train_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample: int = TRAINING_PAGES) -> BlockLabeller:
     """Fit the network to at most ``sample`` pages, those with the smallest hash of their id.
 
@@ -295,24 +339,25 @@ def train_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
     """
     rows = pages.where(F.col(html_col).isNotNull()).select(F.xxhash64(id_col).alias("order"), F.length(html_col).alias("n"))
     ends = [row.order for row in rows.orderBy("order").limit(sample).collect()]
-    chosen = pages.where(F.col(html_col).isNotNull() & (F.xxhash64(id_col) <= (ends[-1] if ends else 0))).select(html_col).limit(sample)
+    order = F.xxhash64(id_col), F.xxhash64(html_col)  # the same pages in the same order however the files are laid out
+    chosen = pages.where(F.col(html_col).isNotNull() & (order[0] <= (ends[-1] if ends else 0))).orderBy(*order).select(html_col).limit(sample)
     random, learned, main, other = np.random.default_rng(0), [], [], []
     for (page,) in chosen.toLocalIterator():
-        blocks = page_blocks(page)[:TRAINING_BLOCKS]
-        labels = np.array([_is_main(block) for block in blocks], np.float32)
+        blocks = page_blocks(page)
+        labels = np.array([block.place.main for block in blocks], np.float32)
         if labels.any():
-            learned.append((describe(blocks), labels))
-            main.append([b.text for b, label in zip(blocks, labels) if label])
+            learned.append((_spread(describe(blocks)), _spread(labels)))
+            main.append([b.text for b, label in zip(blocks, labels) if label][:TRAINING_BLOCKS])
             other += [b.text for b, label in zip(blocks, labels) if not label]
     main = main or [["Heading", "A first sentence of text.", "Another sentence, somewhat longer than the first."]]
     other = other or ["Home", "Contact", "All rights reserved"]
     for i in range(3 * sample):
         blocks, labels = _made_up_page(random, main[i % len(main)], other)
-        rows = describe(blocks[:TRAINING_BLOCKS])
+        rows = describe(blocks)
         if i % 2:  # other words, so that the layout decides as well
             words = slice(PATH_BUCKETS, PATH_BUCKETS + WORD_BUCKETS)
             rows[:, words] = rows[:, words][:, random.permutation(WORD_BUCKETS)]
-        learned.append((rows, labels[:TRAINING_BLOCKS]))
+        learned.append((_spread(rows), _spread(labels)))
     labeller = BlockLabeller()
     labeller.train(learned)
     return labeller
@@ -321,16 +366,14 @@ def train_labeller(pages: DataFrame, id_col: str = "page_id", html_col: str = "h
 def main_texts(pages: list[str], labeller: BlockLabeller) -> list[str]:
     """Main text of each page, one line per block."""
     blocks = [page_blocks(page) for page in pages]
-    stretches = [(i, at) for i, own in enumerate(blocks) for at in range(0, max(len(own) - OVERLAP, 1), STRETCH - OVERLAP) if own]
-    features = [describe(own) for own in blocks]
-    keep = [np.zeros(len(own), np.float32) for own in blocks]
-    stretches.sort(key=lambda s: min(len(blocks[s[0]]) - s[1], STRETCH))
-    for first in range(0, len(stretches), 256):
-        group = stretches[first : first + 256]
-        rows, lengths = _padded([features[i][at : at + STRETCH] for i, at in group])
+    keep = [labeller.page_scores(own) if len(own) > STRETCH else np.zeros(len(own)) for own in blocks]
+    short = sorted((i for i, own in enumerate(blocks) if 0 < len(own) <= STRETCH), key=lambda i: len(blocks[i]))
+    for first in range(0, len(short), 256):
+        group = short[first : first + 256]
+        rows, lengths = _padded([describe(blocks[i]) for i in group])
         scores = labeller.scores(rows, lengths)
-        for column, ((i, at), n) in enumerate(zip(group, lengths)):
-            keep[i][at : at + n] += scores[:n, column]
+        for column, i in enumerate(group):
+            keep[i] = scores[: lengths[column], column]
     return ["\n".join(block.text for block, score in zip(own, kept) if score > 0) for own, kept in zip(blocks, keep)]
 
 

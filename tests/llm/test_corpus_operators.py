@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -250,6 +251,34 @@ def test_page_text_after_scripts_and_open_heads(page):
     assert [block.text for block in html_text.page_blocks(page)] == ["Text"]
 
 
+@pytest.mark.parametrize(
+    "page,texts",
+    [
+        ("<p title=it's>First paragraph.</p><p>Second, don't drop.</p><p>Third.</p>", ["First paragraph.", "Second, don't drop.", "Third."]),
+        ('<a href="x"">link</a>', ["link"]),
+        ('<p title="a > b">Text</p><p title=">Open</p>', ["Text", "Open"]),
+        ("<!-->a<!-- b -->c<p>d</p><a hr", ["ac", "d"]),
+    ],
+)
+def test_quotes_in_tags_hide_no_text(page, texts):
+    assert [block.text for block in html_text.page_blocks(page)] == texts
+
+
+@pytest.mark.parametrize("piece", ["<a b ", "<a b='", '<a b=">"', "</script", "<b>x", "<div></p>x</i>"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    html_text.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 20  # a quadratic reading takes many minutes
+
+
+def test_long_pages_are_labelled_as_a_whole():
+    draw = random.Random(2)  # a made-up page of more than two stretches
+    parts = [f"<{tag}><p>{sentence(draw, 'the and ing', 4)}</p></{tag}>" for tag in draw.choices(["article", "nav", "div"], k=1200)]
+    blocks, labeller = html_text.page_blocks("".join(parts)), html_text.BlockLabeller()
+    whole = labeller.scores(html_text.describe(blocks)[:, None], np.array([1200]))[:, 0]
+    assert len(blocks) == 1200 and np.allclose(labeller.page_scores(blocks), whole, atol=1e-5)
+
+
 def test_empty_tables(documents):
     empty = documents.limit(0)
     assert exact_dedup.find_copies(empty).count() == 0 and jaccard_groups.link_similar(empty).count() == 0
