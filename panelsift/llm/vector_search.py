@@ -9,20 +9,23 @@ these plus the lengths of the rest bounds every score from above
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from panelsift.session import materialize
+from panelsift.session import materialize, scratch_path
 
 #: Longest vectors that give the first bound and the rotation.
 HEAD_ROWS = 4096
 #: Vectors in a block of candidates, and in a block of queries.
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
+#: Blocks of queries that every task holds at a time; the stored vectors stay where they are.
+QUERY_BLOCKS = 16
 #: Rotated components that are multiplied first.
 FIRST_COMPONENTS = 16
 
@@ -57,6 +60,48 @@ def _blocks(vectors: DataFrame, rows: int, dimensions: int) -> DataFrame:
     return materialize(packed.withColumn("block", F.monotonically_increasing_id()))
 
 
+class _Queries:
+    """A block of queries with the best products that one task has found for them so far."""
+
+    def __init__(self, row: Row, rotation: np.ndarray, dimensions: int) -> None:
+        self.ids, self.floor, self.needed = np.frombuffer(row.own, np.int64), np.frombuffer(row.floor, np.float64), row.needed
+        self.vectors = _matrix(row.asked, dimensions)
+        turned = self.vectors @ rotation
+        self.first, self.rest = turned[:, :FIRST_COMPONENTS], np.linalg.norm(turned[:, FIRST_COMPONENTS:], axis=1)
+        self.lengths = np.linalg.norm(self.vectors, axis=1)
+
+
+def _comparison(given: Broadcast, shared: Broadcast, k: int, dimensions: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that compares a task's blocks of vectors with all given queries and returns the task's ``k`` best of each."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, rotation = given.value, shared.value[2]
+        floors = [queries.floor.copy() for queries in asked]
+        best = [[(np.empty(0, np.int64), np.empty(0))] * len(queries.ids) for queries in asked]
+        for batch in batches:
+            for ids, packed, longest in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                ids, rows = np.frombuffer(ids, np.int64), _matrix(packed, dimensions)
+                turned, lengths = rows @ rotation, np.linalg.norm(rows, axis=1)
+                first, rest = turned[:, :FIRST_COMPONENTS].T, np.linalg.norm(turned[:, FIRST_COMPONENTS:], axis=1)
+                for queries, floor, own in zip(asked, floors, best):
+                    if longest * (1 + 1e-9) < queries.needed:
+                        continue
+                    bound = queries.first @ first + queries.rest[:, None] * rest + 1e-9 * (1 + queries.lengths[:, None] * lengths)
+                    for i in np.flatnonzero((bound >= floor[:, None]).any(axis=1)):
+                        near = np.flatnonzero((bound[i] >= floor[i]) & (ids != queries.ids[i]))
+                        found = np.concatenate([own[i][0], ids[near]]), np.concatenate([own[i][1], rows[near] @ queries.vectors[i]])
+                        kept = _best(*found, k)
+                        own[i] = found[0][kept], found[1][kept]
+                        if len(kept) == k:  # later vectors of this task must reach the last of these
+                            floor[i] = max(floor[i], own[i][1][-1])
+        for queries, own in zip(asked, best):
+            counts = [len(ids) for ids, _ in own]
+            columns = np.repeat(queries.ids, counts), np.concatenate([ids for ids, _ in own]), np.concatenate([scores for _, scores in own]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=["query_id", "vec_id", "score"])
+
+    return compare
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id, rank, vec_id, score``.
 
@@ -100,38 +145,23 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
                 )
 
     asked = _blocks(queries, QUERY_ROWS, dimensions).select("ids", "vectors", "block")
-    asked = asked.withColumn("block", F.row_number().over(Window.orderBy("block")).cast("long") - 1)
+    numbers = asked.select("block", (F.row_number().over(Window.orderBy("block")) - 1).cast("long").alias("turn"))  # one small row per block
+    asked = asked.join(F.broadcast(numbers), "block").select("ids", "vectors", "turn")
     asked = materialize(asked.mapInArrow(floors, "own binary, asked binary, turn long, floor binary, needed double"))
     stored = _blocks(vectors, BLOCK_ROWS, dimensions)
-    turns = F.posexplode(F.array_repeat(F.lit(0), asked.count())).alias("turn", "none")
-    meetings = stored.select("block", "longest", turns).join(asked.select("turn", "needed"), "turn")
-    meetings = meetings.where(F.col("longest") * (1 + 1e-9) >= F.col("needed")).select("block", "turn")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotation = shared.value[2]
-        for batch in batches:
-            for ids, packed, own, asking, floor in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                ids, own, floor = np.frombuffer(ids, np.int64), np.frombuffer(own, np.int64), np.frombuffer(floor, np.float64)
-                rows, asking = _matrix(packed, dimensions), _matrix(asking, dimensions)
-                turned, turned_asking = rows @ rotation, asking @ rotation
-                first = min(FIRST_COMPONENTS, dimensions)
-                rest = np.linalg.norm(turned[:, first:], axis=1)
-                rest_asking = np.linalg.norm(turned_asking[:, first:], axis=1)
-                bound = turned_asking[:, :first] @ turned[:, :first].T + rest_asking[:, None] * rest
-                slack = 1e-9 * (1 + np.linalg.norm(asking, axis=1)[:, None] * np.linalg.norm(rows, axis=1))
-                found = []
-                for i in range(len(own)):
-                    near = np.flatnonzero((bound[i] + slack[i] >= floor[i]) & (ids != own[i]))
-                    scores = rows[near] @ asking[i]
-                    best = _best(ids[near], scores, k)
-                    found.append((np.full(len(best), own[i]), ids[near][best], scores[best]))
-                columns = [np.concatenate(part) for part in zip(*found)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2].astype(np.int64))], names=["query_id", "vec_id", "score"]
-                )
-
-    pairs = meetings.join(stored, "block").join(asked, "turn").select("ids", "vectors", "own", "asked", "floor")
-    scored = pairs.mapInArrow(compare, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = scratch_path(spark, "products")
+    schema = "query_id long, vec_id long, score long"
+
+    def top(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        return rows.select("query_id", "vec_id", "score", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
+
+    for first in range(0, max(asked.count(), 1), QUERY_BLOCKS):
+        chunk = asked.where(F.col("turn").between(first, first + QUERY_BLOCKS - 1)).collect()
+        given = spark.sparkContext.broadcast([_Queries(row, rotation, dimensions) for row in chunk])
+        near = stored.where(F.col("longest") * (1 + 1e-9) >= min((row.needed for row in chunk), default=0.0))
+        scored = near.select("ids", "vectors", "longest").mapInArrow(_comparison(given, shared, k, dimensions), schema)
+        top(scored).write.parquet(f"{found}/first={first}")
+        given.destroy()
+    # Once more over all chunks, as rows of several chunks may share a query's id.
+    return top(spark.read.schema(schema).parquet(found)).select("query_id", "rank", "vec_id", "score")

@@ -174,7 +174,10 @@ def test_repeated_contexts_count_in_any_corpus(spark):
     assert min(gains) > 5
 
 
-def test_top_products(spark):
+@pytest.mark.parametrize("sizes", [{}, {"HEAD_ROWS": 10, "BLOCK_ROWS": 16, "QUERY_ROWS": 2, "QUERY_BLOCKS": 2}])
+def test_top_products(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(vector_search, name, size)
     draw = np.random.default_rng(3)
     rows = [(i, np.floor(draw.normal(0, 60 * (1 + i % 5), 8)).tolist()) for i in range(300)]
     rows += [(300, rows[7][1]), (301, rows[7][1]), (302, None), (303, [1.0, None]), (304, [float("nan")] * 8), (305, [float("inf")] * 8), (306, [900.0])]
