@@ -14,8 +14,8 @@ from panelsift.llm.frames import join_null_safe, store, whole_rows
 
 #: Characters under the prefix hash.
 PREFIX_CHARS = 200
-#: Buckets that (length, prefix hash) pairs fall into; bounds what is broadcast at 8 bytes each.
-BUCKETS = 1 << 17
+#: Buckets that lengths, and then lengths with prefix hashes, fall into; bounds what is broadcast at 8 bytes each.
+BUCKETS = 1 << 20
 
 
 def normalised(text: Column) -> Column:
@@ -23,6 +23,17 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def _bucket(*values: Column) -> Column:
+    return F.pmod(F.xxhash64(*values), F.lit(BUCKETS))
+
+
+def _repeated(rows: DataFrame, *values: Column) -> DataFrame:
+    """Buckets of the values that several rows share."""
+    names = [f"value{i}" for i in range(len(values))]
+    counts = rows.select(*(value.alias(name) for name, value in zip(names, values))).groupBy(*names).count()
+    return counts.where("count > 1").select(_bucket(*names).alias("bucket")).distinct()
+
+
 def find_copies(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -38,21 +49,12 @@ def find_copies(
     of the normalised text.  It is null where length and prefix already show
     that no other text is equal, unless ``digest_all`` asks for it everywhere.
     """
-    text = normalised(F.col(text_col))
-    shape = documents.select(F.length(text).alias("n"), F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"))
-    same_length = Window.partitionBy("n")
-    bucket = F.pmod(F.xxhash64("n", "prefix"), F.lit(BUCKETS))
-    surviving = (
-        shape.groupBy("n", "prefix")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("same_length", F.sum("rows").over(same_length))
-        .where((F.col("same_length") > 1) & (F.col("rows") > 1))
-        .select(bucket.alias("bucket"))
-        .distinct()
-    )
-    rows = documents.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn(
-        "bucket", F.pmod(F.xxhash64(F.length("text"), F.xxhash64(F.substring("text", 1, prefix_chars))), F.lit(BUCKETS))
-    )
+    rows = documents.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("text"))
+    length, shape = F.length("text"), [F.length("text"), F.xxhash64(F.substring("text", 1, prefix_chars))]
+    repeated_lengths = _repeated(rows, length)
+    same_length = rows.withColumn("bucket", _bucket(length)).join(F.broadcast(repeated_lengths), "bucket", "left_semi")
+    surviving = _repeated(same_length, *shape)
+    rows = rows.withColumn("bucket", _bucket(*shape))
     digest = F.sha2(F.encode("text", "UTF-8"), 256)
     digests = store(
         rows.join(F.broadcast(surviving.withColumn("open", F.lit(True))), "bucket", "left")
