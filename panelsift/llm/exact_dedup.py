@@ -49,7 +49,8 @@ def find_copies(
     of the normalised text.  It is null where length and prefix already show
     that no other text is equal, unless ``digest_all`` asks for it everywhere.
     """
-    rows = documents.select(F.col(id_col).alias("doc_id"), normalised(F.col(text_col)).alias("text"))
+    # As a generator's output the text is normalised once per row, not once per use.
+    rows = documents.select(F.col(id_col).alias("doc_id"), F.explode(F.array(normalised(F.col(text_col)))).alias("text"))
     length, shape = F.length("text"), [F.length("text"), F.xxhash64(F.substring("text", 1, prefix_chars))]
     repeated_lengths = _repeated(rows, length)
     same_length = rows.withColumn("bucket", _bucket(length)).join(F.broadcast(repeated_lengths), "bucket", "left_semi")
