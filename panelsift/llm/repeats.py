@@ -3,8 +3,9 @@
 Every text is cut into blocks that do not overlap, half as long as the shortest
 passage that counts.  So each repeated passage holds a whole block of the other
 document.  All blocks are indexed, and every run of words of that length in any
-document is looked up in the index.  Around the hits, on both sides, runs of the
-full length are compared exactly; what they cover is the longest exact repeat.
+document is looked up in the index.  Around the blocks that are really found
+again, on both sides, runs of the full length are compared exactly; what they
+cover is the longest exact repeat.
 """
 
 from __future__ import annotations
@@ -71,6 +72,17 @@ def _rows_left(outlines: DataFrame, copies: DataFrame) -> tuple[BitFilter, BitFi
     return later, BitFilter(others.mapInArrow(mistaken, "key long"), "key")
 
 
+def shared_blocks(blocks: DataFrame, met: DataFrame) -> DataFrame:
+    """The blocks that two texts have, or that are among the runs of words ``met`` elsewhere.
+
+    In a large corpus the bitmap of all blocks fills up and lets many runs pass
+    that match none.  They end here, as single hashes, before any passage is
+    written for them.
+    """
+    known = blocks.groupBy("block").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+    return known.join(met.distinct().withColumn("met", F.lit(True)), "block", "left").where("met OR low < high").select("block")
+
+
 def find_repeats(documents: DataFrame, outlines: DataFrame, passage: int = PASSAGE_WORDS) -> DataFrame:
     """Places where a passage starts that a document with a smaller id also has: ``doc_id, text_hash, starts``.
 
@@ -83,7 +95,6 @@ def find_repeats(documents: DataFrame, outlines: DataFrame, passage: int = PASSA
     later, not_later = _rows_left(outlines, copies)
     blocks = outlines.where("NOT is_copy").select("text_hash", F.explode("blocks").alias("block"))
     index = BitFilter(blocks, "block", INDEX_LOG2_BITS, marks=3)
-    twice = blocks.groupBy("block").agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low < high")
     keyed = documents.select("doc_id", F.xxhash64("doc_id").alias("id_hash"), "text")
 
     def texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -104,15 +115,13 @@ def find_repeats(documents: DataFrame, outlines: DataFrame, passage: int = PASSA
                 hits.append(windows[free & index.may_hold(windows)])
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(hits)).view(np.int64))], names=["block"])
 
-    met = BitFilter(keyed.mapInArrow(probe, "block long").unionByName(twice.select("block")), "block", INDEX_LOG2_BITS, marks=3)
+    shared = BitFilter(shared_blocks(blocks, keyed.mapInArrow(probe, "block long")), "block", INDEX_LOG2_BITS, marks=3)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, hashes, starts, passages = [], [], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
             for row, text_hash, words in texts(batch):
-                windows = window_hashes(words, block)
-                hit = index.may_hold(windows)
-                hit[::block] = met.may_hold(windows[::block])
+                hit = shared.may_hold(window_hashes(words, block))
                 before = np.concatenate([[0], np.cumsum(hit)])
                 around = np.flatnonzero(before[passage - block + 1 :] > before[: -(passage - block + 1)])
                 if len(around):

@@ -162,6 +162,12 @@ def test_text_scores(documents, texts):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_only_blocks_found_again_lead_to_passages(spark):
+    blocks = spark.createDataFrame([(1, 10), (2, 10), (1, 11), (1, 12), (1, 12)], "text_hash long, block long")
+    met = spark.createDataFrame([(11,), (11,), (99,)], "block long")
+    assert sorted(row.block for row in repeats.shared_blocks(blocks, met).collect()) == [10, 11]
+
+
 def test_repeated_contexts_count_in_any_corpus(spark):
     draw = random.Random(8)  # made-up words; the pair "left right" stays equally frequent while the rest grows
     gains = []
