@@ -2,9 +2,35 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
 from itertools import permutations
 
 from panelsift.operators import edges as E
+from panelsift.operators import energies as N
+
+PAIR = "panel_id long, target_a int, direction_a string, pair_rank_a int, target_b int, direction_b string, pair_rank_b int"
+PRIMERS = "panel_id long, target int, direction string, pair_rank int"
+
+
+def at(day: int) -> datetime:
+    return datetime(2026, 1, day)
+
+
+
+def plan(rows) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+
+def score_rows(spark):
+    """Run 1 is older than run 2 but arrives later; it scores one pair twice, one unknown primer and one primer alone."""
+    a, b, c, unknown = (1, "LEFT", 0), (1, "RIGHT", 0), (2, "LEFT", 0), (9, "LEFT", 0)
+    rows = [(1, 7, *x, *y, dg, at(1), at(9)) for x, y, dg in ((a, b, -1), (b, a, -1), (a, b, -1), (a, c, -2), (a, unknown, -3), (a, a, -4))]
+    rows.append((2, 7, *b, *a, -5, at(2), at(3)))
+    scores = spark.createDataFrame(rows, f"run_id long, {PAIR}, dg int, scored_at timestamp, ingested_at timestamp")
+    return scores.withColumn("dg", scores.dg.cast("decimal(9,4)")), spark.createDataFrame([(7, *x) for x in (a, b, c)], PRIMERS)
+
 
 
 def test_edges_of_valid_primers_stay_where_they_are(spark):
@@ -17,3 +43,25 @@ def test_edges_of_valid_primers_stay_where_they_are(spark):
     kept = E.induced_edges(edges, primers)
     assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, kept.collect())) == sorted((1, *a, *b) for a, b in permutations(ends[1:], 2))
+
+
+
+def test_only_distinct_primers_are_looked_up(spark):
+    plans = {}
+
+    def keep(table, name):
+        plans[name] = plan(table)
+        return table
+
+    N.current_pair_energies(*score_rows(spark), keep)
+    looked_up = plans["unknown-primers"]
+    assert looked_up.index("Join") < looked_up.index("Aggregate")
+
+
+
+def test_late_runs_count_pairs_without_joining_energies(spark):
+    scores, candidates = score_rows(spark)
+    late = N.late_runs(scores, candidates, N.current_pair_energies(scores, candidates))
+    assert not re.search(r"Join.*target_b.*target_b", plan(late).replace("LeftAnti", "\n"))
+    assert [tuple(row) for row in late.collect()] == [(1, 7, at(1), at(9), 2, 1)]
+
