@@ -65,3 +65,10 @@ def test_late_runs_count_pairs_without_joining_energies(spark):
     assert not re.search(r"Join.*target_b.*target_b", plan(late).replace("LeftAnti", "\n"))
     assert [tuple(row) for row in late.collect()] == [(1, 7, at(1), at(9), 2, 1)]
 
+
+
+def test_runs_are_counted_from_rows_with_repeats(spark):
+    scores, candidates = score_rows(spark)
+    got = {row.run_id: (row.n_rows, row.n_pairs, row.n_self, row.n_expected) for row in N.run_completeness(scores, candidates).collect()}
+    assert got == {1: (5, 2, 1, 3), 2: (1, 1, 0, 3)}
+
