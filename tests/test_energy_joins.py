@@ -72,3 +72,13 @@ def test_runs_are_counted_from_rows_with_repeats(spark):
     got = {row.run_id: (row.n_rows, row.n_pairs, row.n_self, row.n_expected) for row in N.run_completeness(scores, candidates).collect()}
     assert got == {1: (5, 2, 1, 3), 2: (1, 1, 0, 3)}
 
+
+
+def test_only_primers_uploaded_after_a_score_are_joined(spark):
+    scores, candidates = score_rows(spark)
+    energies = N.current_pair_energies(scores, candidates)
+    dated = spark.createDataFrame([(7, 1, "LEFT", 0, at(1)), (7, 1, "RIGHT", 0, at(1)), (7, 2, "LEFT", 0, at(5))], f"{PRIMERS}, loaded_at timestamp")
+    stale = N.stale_scores(energies, dated)
+    assert "panelsift-renewed-primers" in " ".join(stale.inputFiles())
+    assert [(row.target_b, row.loaded_at) for row in stale.collect()] == [(2, at(5))]
+
