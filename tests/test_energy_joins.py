@@ -82,3 +82,11 @@ def test_only_primers_uploaded_after_a_score_are_joined(spark):
     assert "panelsift-renewed-primers" in " ".join(stale.inputFiles())
     assert [(row.target_b, row.loaded_at) for row in stale.collect()] == [(2, at(5))]
 
+
+
+def test_edges_above_all_minima_are_not_sorted(spark):
+    edges = spark.createDataFrame([(1, 1, "LEFT", 0, 2, "LEFT", rank, dg) for rank, dg in enumerate((-9, -9, -3))], f"{PAIR}, dg int")
+    worst = E.worst_per_slot(edges)
+    assert "highest" in plan(worst)
+    assert sorted(row.pair_rank_b for row in worst.collect()) == [0, 1]
+
