@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsift.functions.keys import hash32
+from panelsift.operators.edges import worst_per_slot
 from panelsift.session import spread, store
 
 RUN = ["panel_id", "threshold", "trial"]
@@ -334,8 +335,10 @@ def first_round(valid_edges: DataFrame, threshold: float = -9, rule: PruneRule =
     Panels whose lowest valid dg is not below the threshold give no rows.
     """
     runs = _Runs([trial], [threshold])
-    edges = prepare_edges(valid_edges)
-    found, _ = _nominees(edges, _start(edges, runs), runs)
+    # Only a slot's lowest edges can be nominated while all primers are alive.
+    edges = prepare_edges(worst_per_slot(valid_edges))
+    ends = edges.select("panel_id", F.explode(F.array("a", "b")).alias("a"))
+    found, _ = _nominees(edges, _start(ends, runs), runs)
     drops = _drops(_allowed(found, _going(found, runs), runs, rule), runs, rule, 1)
     return drops.select("panel_id", *unpack_primer("a", suffix="_a"), *unpack_primer("b", suffix="_b"), "dg", *unpack_primer("primer", prefix="drop_"))
 

@@ -54,6 +54,16 @@ def test_every_run_has_the_coverage_of_the_model(search):
     assert got == {run: (len(kept), slots(kept), rounds) for run, (kept, rounds) in model.items()}
 
 
+def test_first_round_prepares_only_the_lowest_edges(spark, monkeypatch):
+    prepared, prepare = [], P.prepare_edges
+    monkeypatch.setattr(P, "prepare_edges", lambda edges: prepared.append(edges.count()) or prepare(edges))
+    edges = made_up_panels()[2]
+    P.first_round(spark.createDataFrame([(2, *a, *b, dg) for (a, b), dg in edges.items()], SCHEMA))
+    lowest = {slot: min(dg for (a, _), dg in edges.items() if a[:2] == slot) for slot in {a[:2] for a, _ in edges}}
+    assert prepared == [sum(dg == lowest[a[:2]] for (a, _), dg in edges.items())]
+
+
+
 def test_best_trial_keeps_the_survivors_of_the_model(search):
     result, model = search
     got: dict = {}
