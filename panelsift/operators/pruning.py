@@ -28,11 +28,13 @@ first 32 bits of MD5, so results repeat for a seed and ignore partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,6 +134,29 @@ class _Runs:
         trials = F.array(*(F.lit(int(trial)) for _, trial in self.all))
         return runs.withColumns({"threshold": F.get(thresholds, "run"), "trial": F.get(trials, "run")})
 
+    def count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Per panel, run and ``what`` the number of rows with the run's bit set in the words of ``name``.
+
+        Bits are added up as columns of a matrix, so no row is made per bit.
+        """
+        n_runs = len(self.all)
+
+        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                groups = np.stack([column.to_numpy() for column in batch.columns[:2]], axis=1)
+                words = np.stack([column.to_numpy() for column in batch.columns[2:]], axis=1).astype("<i8")
+                bits = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")[:, :n_runs]
+                starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]).any(axis=1)])
+                sums = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
+                group, run = np.nonzero(sums)
+                panel, what = groups[starts[group]].T
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (panel, what, run, sums[group, run])], ["panel_id", "what", "run", "n"])
+
+        near = spread(rows.select("panel_id", F.col("what").cast("long"), *self.columns(name)), "panel_id").sortWithinPartitions("panel_id", "what")
+        return near.mapInArrow(counted, "panel_id long, what long, run long, n long")
+
     def as_words(self, name: str) -> list[Column]:
         """Aggregates that set the bit of each row's ``run`` in the words of ``name``."""
         bit = F.expr("shiftleft(1L, run % 64)")
@@ -252,15 +277,14 @@ class PruneResult:
     def coverage(self) -> DataFrame:
         """Per run: surviving primers, covered slots and the rounds in which primers were dropped."""
         bits, words = self.bits, self.bits.columns("c")
-        connected = spread(self.connected, "panel_id", "primer")
-        primers = bits.per_run(connected, "c", "panel_id").groupBy("panel_id", "run").agg(F.count("*").alias("n_primers"))
         slots = self.connected.groupBy("panel_id", _slot_of("primer").alias("slot")).agg(*(F.bit_or(c).alias(c) for c in words))
-        slots = bits.per_run(slots, "c", "panel_id").groupBy("panel_id", "run").agg(F.count("*").alias("n_slots"))
-        lasting = reduce(DataFrame.unionByName, (bits.per_run(going, "g", "panel_id") for going in self.rounds), self.runs)
-        rounds = lasting.groupBy(*RUN, "run").agg((F.count("*") - 1).cast("int").alias("rounds"))
-        counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_primers", "n_slots")}
-        joined = rounds.join(primers, ["panel_id", "run"], "left").join(slots, ["panel_id", "run"], "left")
-        return joined.withColumns(counts).select(*RUN, "n_primers", "n_slots", "rounds")
+        rounds = [going.withColumnsRenamed(dict(zip(bits.columns("g"), words))) for going in self.rounds]
+        counts = {"n_primers": [self.connected], "n_slots": [slots], "rounds": rounds}
+        marked = [rows.select("panel_id", F.lit(what).alias("what"), *words) for what, tables in enumerate(counts.values()) for rows in tables]
+        numbers = bits.count(reduce(DataFrame.unionByName, marked), "c").groupBy("panel_id", "run")
+        found = numbers.agg(*(F.sum(F.when(F.col("what") == what, F.col("n"))).alias(name) for what, name in enumerate(counts)))
+        known = {name: F.coalesce(name, F.lit(0)).cast("int" if name == "rounds" else "long") for name in counts}
+        return self.runs.join(found, ["panel_id", "run"], "left").withColumns(known).select(*RUN, *counts)
 
     def survivors(self, runs: DataFrame) -> DataFrame:
         """Surviving primers of the given runs with their alive degree ``n``."""

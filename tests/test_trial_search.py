@@ -54,6 +54,12 @@ def test_every_run_has_the_coverage_of_the_model(search):
     assert got == {run: (len(kept), slots(kept), rounds) for run, (kept, rounds) in model.items()}
 
 
+def test_coverage_makes_no_row_per_surviving_primer_and_run(search):
+    # Only the list of all runs is unfolded, by word and by bit.
+    assert search[0].coverage()._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 2
+
+
+
 def test_first_round_prepares_only_the_lowest_edges(spark, monkeypatch):
     prepared, prepare = [], P.prepare_edges
     monkeypatch.setattr(P, "prepare_edges", lambda edges: prepared.append(edges.count()) or prepare(edges))
