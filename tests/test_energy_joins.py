@@ -17,12 +17,10 @@ def at(day: int) -> datetime:
     return datetime(2026, 1, day)
 
 
-
 def plan(rows) -> str:
     return rows._jdf.queryExecution().optimizedPlan().toString()
 
 
-
 def score_rows(spark):
     """Run 1 is older than run 2 but arrives later; it scores one pair twice, one unknown primer and one primer alone."""
     a, b, c, unknown = (1, "LEFT", 0), (1, "RIGHT", 0), (2, "LEFT", 0), (9, "LEFT", 0)
@@ -32,7 +30,6 @@ def score_rows(spark):
     return scores.withColumn("dg", scores.dg.cast("decimal(9,4)")), spark.createDataFrame([(7, *x) for x in (a, b, c)], PRIMERS)
 
 
-
 def test_edges_of_valid_primers_stay_where_they_are(spark):
     ends = [(target, side, 0) for target in (1, 2) for side in ("LEFT", "RIGHT")]
     edges = spark.createDataFrame(
@@ -45,7 +42,6 @@ def test_edges_of_valid_primers_stay_where_they_are(spark):
     assert sorted(map(tuple, kept.collect())) == sorted((1, *a, *b) for a, b in permutations(ends[1:], 2))
 
 
-
 def test_only_distinct_primers_are_looked_up(spark):
     plans = {}
 
@@ -58,7 +54,6 @@ def test_only_distinct_primers_are_looked_up(spark):
     assert looked_up.index("Join") < looked_up.index("Aggregate")
 
 
-
 def test_late_runs_count_pairs_without_joining_energies(spark):
     scores, candidates = score_rows(spark)
     late = N.late_runs(scores, candidates, N.current_pair_energies(scores, candidates))
@@ -66,14 +61,12 @@ def test_late_runs_count_pairs_without_joining_energies(spark):
     assert [tuple(row) for row in late.collect()] == [(1, 7, at(1), at(9), 2, 1)]
 
 
-
 def test_runs_are_counted_from_rows_with_repeats(spark):
     scores, candidates = score_rows(spark)
     got = {row.run_id: (row.n_rows, row.n_pairs, row.n_self, row.n_expected) for row in N.run_completeness(scores, candidates).collect()}
     assert got == {1: (5, 2, 1, 3), 2: (1, 1, 0, 3)}
 
 
-
 def test_only_primers_uploaded_after_a_score_are_joined(spark):
     scores, candidates = score_rows(spark)
     energies = N.current_pair_energies(scores, candidates)
@@ -83,10 +76,8 @@ def test_only_primers_uploaded_after_a_score_are_joined(spark):
     assert [(row.target_b, row.loaded_at) for row in stale.collect()] == [(2, at(5))]
 
 
-
 def test_edges_above_all_minima_are_not_sorted(spark):
     edges = spark.createDataFrame([(1, 1, "LEFT", 0, 2, "LEFT", rank, dg) for rank, dg in enumerate((-9, -9, -3))], f"{PAIR}, dg int")
     worst = E.worst_per_slot(edges)
     assert "highest" in plan(worst)
     assert sorted(row.pair_rank_b for row in worst.collect()) == [0, 1]
-

@@ -59,7 +59,6 @@ def test_coverage_makes_no_row_per_surviving_primer_and_run(search):
     assert search[0].coverage()._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 2
 
 
-
 def test_first_round_prepares_only_the_lowest_edges(spark, monkeypatch):
     prepared, prepare = [], P.prepare_edges
     monkeypatch.setattr(P, "prepare_edges", lambda edges: prepared.append(edges.count()) or prepare(edges))
@@ -69,7 +68,6 @@ def test_first_round_prepares_only_the_lowest_edges(spark, monkeypatch):
     assert prepared == [sum(dg == lowest[a[:2]] for (a, _), dg in edges.items())]
 
 
-
 def test_best_trial_keeps_the_survivors_of_the_model(search):
     result, model = search
     got: dict = {}
