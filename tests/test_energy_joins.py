@@ -8,6 +8,7 @@ from itertools import permutations
 
 from panelsift.operators import edges as E
 from panelsift.operators import energies as N
+from panelsift.operators import scoring as SC
 
 PAIR = "panel_id long, target_a int, direction_a string, pair_rank_a int, target_b int, direction_b string, pair_rank_b int"
 PRIMERS = "panel_id long, target int, direction string, pair_rank int"
@@ -81,3 +82,11 @@ def test_edges_above_all_minima_are_not_sorted(spark):
     worst = E.worst_per_slot(edges)
     assert "highest" in plan(worst)
     assert sorted(row.pair_rank_b for row in worst.collect()) == [0, 1]
+
+
+def test_calibration_does_not_broadcast_energies(spark):
+    scores, candidates = score_rows(spark)
+    energies = N.current_pair_energies(scores, candidates)
+    lines = SC.energy_model_calibration(energies, energies)
+    assert re.search("SortMergeJoin .*Inner", lines._jdf.queryExecution().executedPlan().toString())
+    assert [(row.panel_id, row.n, row.slope) for row in lines.collect()] == [(7, 2, 1.0)]
