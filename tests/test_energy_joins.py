@@ -6,9 +6,12 @@ import re
 from datetime import datetime
 from itertools import permutations
 
+from pyspark.sql import functions as F
+
 from panelsift.operators import edges as E
 from panelsift.operators import energies as N
 from panelsift.operators import scoring as SC
+from panelsift.session import store
 
 PAIR = "panel_id long, target_a int, direction_a string, pair_rank_a int, target_b int, direction_b string, pair_rank_b int"
 PRIMERS = "panel_id long, target int, direction string, pair_rank int"
@@ -90,3 +93,13 @@ def test_calibration_does_not_broadcast_energies(spark):
     lines = SC.energy_model_calibration(energies, energies)
     assert re.search("SortMergeJoin .*Inner", lines._jdf.queryExecution().executedPlan().toString())
     assert [(row.panel_id, row.n, row.slope) for row in lines.collect()] == [(7, 2, 1.0)]
+
+
+def test_pairs_to_score_are_not_broadcast(spark):
+    scores, candidates = score_rows(spark)
+    dated = candidates.withColumn("loaded_at", F.lit(at(1)))
+    unscored = N.unscored_pairs(candidates, N.current_pair_energies(scores, candidates))
+    assert re.search("SortMergeJoin .*LeftAnti", unscored._jdf.queryExecution().executedPlan().toString())
+    rows = SC.as_computed_rows(store(unscored.withColumn("dg", F.lit(None).cast("decimal(9,4)")), "pairs"), dated)
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [(row.target_a, row.direction_a, row.target_b) for row in rows.collect()] == [(1, "RIGHT", 2)]
