@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelsift.functions.keys import hash32
+from panelsift.functions.keys import hash32, pack_primer, unpack_primer
 from panelsift.operators.edges import worst_per_slot
 from panelsift.session import spread, store
 
@@ -68,22 +68,6 @@ class PruneRule:
             raise ValueError(f"unknown drop rule {self.drop!r}")
 
 
-def pack_primer(suffix: str = "") -> Column:
-    """A primer's key as one BIGINT: target, then a bit for RIGHT, then 31 bits of rank."""
-    target, right, rank = F.col(f"target{suffix}"), F.col(f"direction{suffix}") == "RIGHT", F.col(f"pair_rank{suffix}")
-    return F.shiftleft(target.cast("long"), 32) + F.shiftleft(right.cast("long"), 31) + rank
-
-
-def unpack_primer(packed: str, prefix: str = "", suffix: str = "") -> list[Column]:
-    """The key columns ``target, direction, pair_rank`` of a packed primer."""
-    key = F.col(packed)
-    return [
-        F.shiftright(key, 32).cast("int").alias(f"{prefix}target{suffix}"),
-        F.when(F.getbit(key, F.lit(31)) == 1, "RIGHT").otherwise("LEFT").alias(f"{prefix}direction{suffix}"),
-        key.bitwiseAND(F.lit((1 << 31) - 1)).cast("int").alias(f"{prefix}pair_rank{suffix}"),
-    ]
-
-
 def _slot_of(packed: str) -> Column:
     return F.shiftright(packed, 31)
 

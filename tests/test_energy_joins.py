@@ -58,6 +58,20 @@ def test_only_distinct_primers_are_looked_up(spark):
     assert looked_up.index("Join") < looked_up.index("Aggregate")
 
 
+def test_many_score_rows_are_sorted_by_many_tasks(spark):
+    plans = {}
+
+    def keep(table, name):
+        plans[name] = plan(table)
+        return table
+
+    scores, candidates = score_rows(spark)
+    energies = N.current_pair_energies(scores, candidates, keep, n_rows=20_500_000)
+    assert "RepartitionByExpression" in plans["latest-energies"] and ", 21" in plans["latest-energies"]
+    ends = [(1, "LEFT", 0, 1, "RIGHT", 0, -5), (1, "LEFT", 0, 2, "LEFT", 0, -2)]
+    assert sorted(tuple(row)[1:8] for row in energies.collect()) == ends
+
+
 def test_late_runs_count_pairs_without_joining_energies(spark):
     scores, candidates = score_rows(spark)
     late = N.late_runs(scores, candidates, N.current_pair_energies(scores, candidates))
