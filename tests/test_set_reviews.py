@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -142,3 +143,8 @@ def test_changed_conflicts_agree_with_current_energies(spark, odd):
     now = iq.load_current_energies(spark, odd).withColumnRenamed("dg", "current")
     joined = changed.join(now, EDGE, "left").where(~F.col("now_dg").eqNullSafe(F.col("current")))
     assert changed.columns[:2] == ["set_id", "panel_id"] and joined.count() == 0
+
+
+def test_score_rows_outside_sets_are_not_moved(spark, odd):
+    changed = tq.conflicts_since_saved(spark, odd)
+    assert not re.search(r"Aggregate \[[^\]]*run_id#", changed._jdf.queryExecution().optimizedPlan().toString())
