@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelsift.operators import edges as E
 from panelsift.operators import energies as N
+from panelsift.operators import reports as RP
 from panelsift.operators import scoring as SC
 from panelsift.session import store
 
@@ -117,3 +118,12 @@ def test_pairs_to_score_are_not_broadcast(spark):
     rows = SC.as_computed_rows(store(unscored.withColumn("dg", F.lit(None).cast("decimal(9,4)")), "pairs"), dated)
     assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
     assert [(row.target_a, row.direction_a, row.target_b) for row in rows.collect()] == [(1, "RIGHT", 2)]
+
+
+def test_thresholds_multiply_primers_and_not_pairs(spark):
+    pairs = [(1, 1, "LEFT", 0, 2, "LEFT", rank, dg) for rank, dg in enumerate((-9, -8))]
+    energies = spark.createDataFrame(pairs, f"{PAIR}, dg int").withColumn("dg", F.col("dg").cast("decimal(9,4)"))
+    sweep = RP.threshold_sweep(energies, thresholds=(-7, -8, -9))
+    assert "min(dg" in plan(sweep)
+    got = {int(row.threshold): (row.n_pairs, row.n_primers, row.n_slots) for row in sweep.collect()}
+    assert got == {-7: (2, 3, 2), -8: (1, 2, 2), -9: (0, 0, 0)}
