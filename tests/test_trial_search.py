@@ -59,6 +59,21 @@ def test_coverage_makes_no_row_per_surviving_primer_and_run(search):
     assert search[0].coverage()._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 2
 
 
+def test_thresholds_share_the_bits_of_a_trial(search):
+    # 39 trials fit in one word, however many thresholds there are.
+    assert [c for c in search[0].masks.columns if c[0] == "m"] == ["m0"]
+
+
+def test_thresholds_differ_if_only_violating_slots_drop(spark):
+    edges = made_up_panels()[2]
+    rows = spark.createDataFrame([(2, *a, *b, dg) for (a, b), dg in edges.items()], SCHEMA)
+    got = P.prune(rows, (1, 2), THRESHOLDS, P.PruneRule(violating_only=True)).coverage().collect()
+    for r in got:
+        kept, rounds = prune_panel_model(edges, 2, r.threshold, trial=r.trial, violating_only=True)
+        assert (r.n_primers, r.n_slots, r.rounds) == (len(kept), slots(kept), rounds)
+    assert len(got) == 4
+
+
 def test_first_round_prepares_only_the_lowest_edges(spark, monkeypatch):
     prepared, prepare = [], P.prepare_edges
     monkeypatch.setattr(P, "prepare_edges", lambda edges: prepared.append(edges.count()) or prepare(edges))
