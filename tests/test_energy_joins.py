@@ -127,3 +127,11 @@ def test_thresholds_multiply_primers_and_not_pairs(spark):
     assert "min(dg" in plan(sweep)
     got = {int(row.threshold): (row.n_pairs, row.n_primers, row.n_slots) for row in sweep.collect()}
     assert got == {-7: (2, 3, 2), -8: (1, 2, 2), -9: (0, 0, 0)}
+
+
+def test_pairs_of_a_panel_stay_together(spark):
+    ends = "id % 40 AS target_a", "'LEFT' AS direction_a", "0 AS pair_rank_a", "100 + id % 7 AS target_b", "'LEFT' AS direction_b", "0 AS pair_rank_b"
+    rows = spark.range(2800).selectExpr("id % 8 AS panel_id", *ends, "-5.0 AS dg", "current_timestamp() AS scored_at", "id AS run_id")
+    places = N.latest_per_pair(rows).select("panel_id", F.spark_partition_id()).distinct().count()
+    # Eight panels in order have at most seven borders between partitions within them.
+    assert places <= 8 + 7
